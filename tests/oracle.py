@@ -1,0 +1,68 @@
+"""Compare a Spark result with the same result stated in SQL and run by DuckDB."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+
+def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm_value(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return v
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if hasattr(v, "item"):
+        return _norm_value(v.item())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm_value(x) for x in v)
+    return v
+
+
+def _rows(df: pd.DataFrame) -> list[tuple]:
+    df = df.astype(object).where(pd.notna(df), None)
+    out = []
+    for rec in df.itertuples(index=False):
+        out.append(tuple(_norm_value(v) for v in rec))
+    return out
+
+
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) if not isinstance(v, float)
+                 else (False, "float", round(v, 6)) for v in row)
+
+
+def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False, rel: float = 1e-9,
+                abs_tol: float = 1e-6):
+    got_pd = spark_df.toPandas()
+    assert list(got_pd.columns) == list(expected.columns), (list(got_pd.columns), list(expected.columns))
+    got, exp = _rows(got_pd), _rows(expected)
+    assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
+    if not ordered:
+        got, exp = sorted(got, key=_sort_key), sorted(exp, key=_sort_key)
+    for i, (g, e) in enumerate(zip(got, exp)):
+        for col, a, b in zip(got_pd.columns, g, e):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol), (i, col, a, b, g, e)
+            elif isinstance(a, float) or isinstance(b, float):
+                assert a == b or (a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)), (i, col, a, b)
+            else:
+                assert a == b, (i, col, a, b, g, e)
