@@ -33,8 +33,8 @@ def clean_line(line: Column) -> Column:
 
 
 def file_name(path: Column) -> Column:
-    """Base name of a file path (the text after the last '/')."""
-    return F.regexp_extract(path, r"[^/]*$", 0)
+    """Base name of a file path: the text after the last '/' (or '!' inside an archive)."""
+    return F.regexp_extract(path, r"[^/!]*$", 0)
 
 
 def split_from_name(path: Column) -> Column:
