@@ -65,11 +65,22 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(self.version_path(name, version))
 
+    def next_version_path(self, name: str) -> str:
+        """Folder for the next version: one past every existing folder, committed or not."""
+        versions = self._versions(name)
+        return self.version_path(name, (versions[-1][0] + 1) if versions else 1)
+
+    def mark_committed(self, path: str) -> None:
+        """Mark a version written by a writer that leaves no ``_SUCCESS`` of its own."""
+        self._fs.create(self._Path(path, "_SUCCESS"), False).close()
+
+    def current_path(self, name: str) -> str | None:
+        version = self.current_version(name)
+        return None if version is None else self.version_path(name, version)
+
     def commit(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it as read back."""
-        versions = self._versions(name)
-        nxt = (versions[-1][0] + 1) if versions else 1
-        target = self.version_path(name, nxt)
+        target = self.next_version_path(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -88,5 +99,12 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(target)
 
     # -- models --------------------------------------------------------
-    def model_path(self, version: str) -> str:
-        return self.path("models", version)
+    def save_model(self, version: str, model) -> str:
+        """Save a Spark ML model as the next version of ``models/<version>``."""
+        target = self.next_version_path(f"models/{version}")
+        model.write().save(target)
+        self.mark_committed(target)
+        return target
+
+    def model_path(self, version: str) -> str | None:
+        return self.current_path(f"models/{version}")

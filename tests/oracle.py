@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -23,6 +24,8 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
