@@ -54,14 +54,18 @@ def _double_field(fields: Column, i: int) -> Column:
     return F.when(tok.rlike(DECIMAL_PATTERN) & (F.abs(val) < F.lit(_INF)), val)
 
 
-def tokenize(lines: DataFrame) -> DataFrame:
+def tokenize(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Non-empty lines with their split, typed fields and a ``reason`` (NULL when valid).
 
     Keeps every input column; adds ``dataset_split``, ``engine_id``, ``cycle``,
-    the 24 measures and ``reason``.
+    the 24 measures and ``reason``.  With ``keep_empty`` empty lines stay, marked
+    by an ``empty`` column.
     """
     text = clean_line(F.col("line"))
-    staged = (lines.withColumn("_text", text).where(F.col("_text") != "")
+    staged = lines.withColumn("_text", text)
+    if not keep_empty:
+        staged = staged.where(F.col("_text") != "")
+    staged = (staged.withColumn("empty", F.col("_text") == "")
               .withColumn("_fields", F.split(F.col("_text"), r"[ \t]+"))
               .withColumn("dataset_split", split_from_name(F.col("source_file"))))
     typed = staged.select(
@@ -75,7 +79,8 @@ def tokenize(lines: DataFrame) -> DataFrame:
     reason = (F.when(F.col("dataset_split").isNull(), F.lit("bad_prefix"))
               .when(F.size("_fields") != N_FIELDS, F.lit("field_count"))
               .when(~all_typed, F.lit("not_numeric")))
-    return typed.withColumn("reason", reason).drop("_text", "_fields")
+    out = typed.withColumn("reason", reason).drop("_text", "_fields")
+    return out if keep_empty else out.drop("empty")
 
 
 def parse_lines(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -90,17 +95,17 @@ def reject_lines(lines: DataFrame) -> DataFrame:
             .select("source_file", "line_no", "line", "reason"))
 
 
+def line_kinds(lines: DataFrame) -> DataFrame:
+    """Each line's fate: ``skipped`` (empty after clean-up), ``valid`` or ``rejected``."""
+    return tokenize(lines, keep_empty=True).select(
+        "source_file", F.when(F.col("empty"), F.lit("skipped"))
+        .when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("kind"))
+
+
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per file: valid, rejected and skipped (empty after clean-up) lines."""
-    text = clean_line(F.col("line"))
-    marked = tokenize(lines).select("source_file", F.col("reason").isNull().alias("_ok"))
-    counts = marked.groupBy("source_file").agg(F.count_if("_ok").alias("valid"),
-                                               F.count_if(~F.col("_ok")).alias("rejected"))
-    skipped = (lines.groupBy("source_file")
-               .agg(F.count_if(text == "").alias("skipped")))
-    return (skipped.join(counts, "source_file", "left")
-            .select("source_file", F.coalesce("valid", F.lit(0)).alias("valid"),
-                    F.coalesce("rejected", F.lit(0)).alias("rejected"), "skipped"))
+    return line_kinds(lines).groupBy("source_file").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("valid", "rejected", "skipped")])
 
 
 def read_telemetry_text(spark: SparkSession, path: str) -> DataFrame:
