@@ -79,6 +79,16 @@ SELECT engine_id, cycle, dataset_split, max_cycle,
 FROM (SELECT *, max(cycle) OVER (PARTITION BY engine_id, dataset_split) AS max_cycle FROM r)
 """)
 
+FEATURES_WITH_LABELS_SQL = _with_latest(
+    "SELECT engine_id, cycle, dataset_split, " + ", ".join(_S) + ", "
+    + ", ".join(
+        f"{agg}({s}) OVER {_series_window(n)} AS {p}_{s}_{n}"
+        for n in (5, 20) for agg, p in (("avg", "rmean"), ("stddev_pop", "rstd")) for s in _S)
+    + ", " + ", ".join(f"{s} - lag({s}) OVER {_series_window(None)} AS delta_{s}" for s in _S)
+    + ", max_cycle, least(max_cycle - cycle, 125) AS true_rul, "
+    "CASE WHEN cycle = max_cycle THEN 1 ELSE 0 END AS failure_flag FROM (SELECT *, max(cycle) "
+    "OVER (PARTITION BY engine_id, dataset_split) AS max_cycle FROM r)")
+
 SERIES_LAST_CYCLE_SQL = _with_latest("""
 SELECT engine_id, dataset_split, max(cycle) AS max_cycle, min(cycle) AS min_cycle,
        count(*) AS rows
@@ -177,6 +187,18 @@ def build_rul_labels(spark: SparkSession, data_dir: str, at=REPRODUCIBLE_BUILD_T
     return wh.commit("labels_rul", labels.rul_labels(_raw(spark, data_dir), at=at))
 
 
+def features_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every reading: the rolling sensor features and the capped remaining life.
+
+    Features and labels come from one pass over each series (one exchange,
+    one sort), which is what model training reads.
+    """
+    frames = features.rolling_features(_raw(spark, data_dir), with_max_cycle=True)
+    labelled = labels.with_labels(frames)
+    return labelled.select(*GRAIN, *features.feature_names(), "max_cycle", "true_rul",
+                           "failure_flag")
+
+
 def series_last_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.series_last_cycle(_raw(spark, data_dir))
 
