@@ -60,13 +60,17 @@ def tokenize(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
     Keeps every input column; adds ``dataset_split``, ``engine_id``, ``cycle``,
     the 24 measures and ``reason``.  With ``keep_empty`` empty lines stay, marked
     by an ``empty`` column.
+
+    The cleaned text and its fields come out of a generator, so later filters
+    and projections refer to them as columns: the regex work runs once per
+    line instead of being copied into every expression that uses a field.
     """
     text = clean_line(F.col("line"))
-    staged = lines.withColumn("_text", text)
+    cut = F.struct(text.alias("_text"), F.split(text, r"[ \t]+").alias("_fields"))
+    staged = lines.select("*", F.inline(F.array(cut)))
     if not keep_empty:
         staged = staged.where(F.col("_text") != "")
     staged = (staged.withColumn("empty", F.col("_text") == "")
-              .withColumn("_fields", F.split(F.col("_text"), r"[ \t]+"))
               .withColumn("dataset_split", split_from_name(F.col("source_file"))))
     typed = staged.select(
         "*",
