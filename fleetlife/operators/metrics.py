@@ -98,5 +98,5 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int,
     the same however the input is partitioned or recomputed.
     """
     h = F.xxhash64(*[F.col(k) for k in keys], F.lit(seed))
-    u = F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    u = h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return df.where(u < F.lit(fraction))

@@ -138,3 +138,14 @@ def test_metrics_and_improvement(spark):
     zero = spark.createDataFrame([("baseline_mean", 0.0, 0.0), ("xgb_v1", 8.0, 9.0)],
                                  "model_version string, mae double, rmse double")
     assert metrics.mae_improvement(zero).first().improvement_pct is None
+
+
+def test_sample_is_reproducible_and_about_the_right_size(spark):
+    rows = spark.range(20000).select(F.col("id").cast("int").alias("engine_id"),
+                                     (F.col("id") % 7).cast("int").alias("cycle"))
+    one = metrics.bernoulli_sample(rows, 0.1, 11, ("engine_id", "cycle"))
+    again = metrics.bernoulli_sample(rows.repartition(5), 0.1, 11, ("engine_id", "cycle"))
+    n = one.count()
+    assert abs(n - 2000) <= 4 * math.sqrt(20000 * 0.1 * 0.9)
+    assert one.exceptAll(again).count() == 0 and again.exceptAll(one).count() == 0
+    assert one.exceptAll(rows).count() == 0
