@@ -118,7 +118,7 @@ def read_telemetry_text(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole so lines keep their 1-based number; the file's
     modification time stands for its arrival.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value"))

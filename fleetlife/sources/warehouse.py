@@ -88,6 +88,17 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(target) if not partition_by else \
             self.spark.read.parquet(target)
 
+    def materialize(self, df: DataFrame, name: str, kind: str = "table") -> DataFrame:
+        """Publish a result as a temp ``view``, keep it ``ephemeral`` (inlined), or write a ``table``."""
+        if kind == "view":
+            df.createOrReplaceTempView(name)
+            return df
+        if kind == "ephemeral":
+            return df
+        if kind == "table":
+            return self.commit(name, df)
+        raise ValueError(f"unknown materialization {kind!r}")
+
     # -- append-only logs ---------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name, "log"))
