@@ -13,8 +13,11 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^version_(\d{6})$")
+_GENERATION = re.compile(r"^generation_(\d{6})$")
+_BUCKET_DIR = re.compile(r"^([A-Za-z_][A-Za-z0-9_]*)=(-?\d+)$")
 
 
 class Warehouse:
@@ -99,6 +102,65 @@ class Warehouse:
             return self.commit(name, df)
         raise ValueError(f"unknown materialization {kind!r}")
 
+    # -- bucketed tables updated by generation ---------------------------
+    def _generations(self, name: str) -> list[int]:
+        root = self._Path(self.path(name))
+        if not self._fs.exists(root):
+            return []
+        found = []
+        for status in self._fs.listStatus(root):
+            match = _GENERATION.match(status.getPath().getName())
+            if match and self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
+                found.append(int(match.group(1)))
+        return sorted(found)
+
+    def write_generation(self, name: str, df: DataFrame, bucket: str) -> int:
+        """Write rows of some buckets as a new generation; they replace those buckets.
+
+        Nothing is overwritten or removed: a bucket's rows are read from the
+        latest committed generation that holds it.
+        """
+        root = self._Path(self.path(name))
+        taken = []
+        if self._fs.exists(root):
+            taken = [int(m.group(1)) for st in self._fs.listStatus(root)
+                     if (m := _GENERATION.match(st.getPath().getName()))]
+        gen = (max(taken) + 1) if taken else 1
+        df.repartition(bucket).write.mode("errorifexists").partitionBy(bucket).parquet(
+            self.path(name, f"generation_{gen:06d}"))
+        return gen
+
+    def bucket_generations(self, name: str) -> dict[int, int]:
+        """For each bucket, the latest committed generation holding it."""
+        latest: dict[int, int] = {}
+        for gen in self._generations(name):
+            for status in self._fs.listStatus(self._Path(self.path(name, f"generation_{gen:06d}"))):
+                match = _BUCKET_DIR.match(status.getPath().getName())
+                if match and status.isDirectory():
+                    latest[int(match.group(2))] = gen
+        return latest
+
+    def read_buckets(self, name: str, bucket: str, buckets: list[int] | None = None,
+                     schema=None) -> DataFrame | None:
+        """The current rows of a generation table (optionally of some buckets only)."""
+        latest = self.bucket_generations(name)
+        if buckets is not None:
+            latest = {b: g for b, g in latest.items() if b in set(buckets)}
+        by_gen: dict[int, list[int]] = {}
+        for b, g in latest.items():
+            by_gen.setdefault(g, []).append(b)
+        parts = []
+        for gen, held in sorted(by_gen.items()):
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            df = reader.parquet(self.path(name, f"generation_{gen:06d}"))
+            parts.append(df.where(F.col(bucket).isin(sorted(held))))
+        if not parts:
+            return None
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     # -- append-only logs ---------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name, "log"))
