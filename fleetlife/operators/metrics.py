@@ -43,8 +43,10 @@ def prediction_errors(predictions: DataFrame, corrected: DataFrame) -> DataFrame
     labelled = corrected.where(F.col("true_rul").isNotNull()).select(*GRAIN, "true_rul",
                                                                     "max_cycle")
     joined = predictions.join(labelled, list(GRAIN))
+    extra = [c for c in predictions.columns if c.startswith("_")]
     return joined.select(*GRAIN, "model_version", "pred_rul", "true_rul",
-                         (F.col("pred_rul") - F.col("true_rul")).alias("error"), "max_cycle")
+                         (F.col("pred_rul") - F.col("true_rul")).alias("error"), "max_cycle",
+                         *extra)
 
 
 ERROR_COLUMNS = (*PREDICTION_KEY, "pred_rul", "true_rul", "error")

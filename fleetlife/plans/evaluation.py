@@ -93,6 +93,14 @@ SELECT model_version, CAST(25 * floor(true_rul / 25) AS INTEGER) AS band_start,
 FROM ({PREDICTION_ERRORS_SQL}) GROUP BY 1, 2
 """
 
+ERROR_BY_PREDICTION_DAY_SQL = f"""
+SELECT p.model_version, CAST(timezone('UTC', p.prediction_ts) AS DATE) AS day, count(*) AS rows,
+       avg(abs(p.pred_rul - c.true_rul)) AS mae, avg(p.pred_rul - c.true_rul) AS mean_error
+FROM model_predictions p JOIN ({APPLY_RUL_OFFSET_SQL}) c USING (engine_id, cycle, dataset_split)
+WHERE c.true_rul IS NOT NULL
+GROUP BY 1, 2
+"""
+
 KPI_PRED_VS_TRUE_SQL = f"""
 SELECT engine_id, cycle, pred_rul, true_rul FROM ({PREDICTION_ERRORS_SQL})
 WHERE model_version = '{BOOSTED_VERSION}'
@@ -183,3 +191,19 @@ def sample_pred_vs_true(spark: SparkSession, data_dir: str, fraction: float = 0.
     """A reproducible Bernoulli sample of the panel's rows, small enough to plot."""
     return metrics.bernoulli_sample(kpi_pred_vs_true(spark, data_dir, model), fraction, seed,
                                     ("engine_id", "cycle"))
+
+
+def error_by_prediction_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the whole prediction history per model and UTC day it was scored.
+
+    Every stored score counts (re-scorings included), so a change of model
+    or data between scoring runs shows up as a change in error.
+    """
+    from fleetlife.operators.runlog import utc_day
+
+    history = tables.predictions(spark, data_dir)
+    errors = metrics.prediction_errors(history.withColumn("_day", utc_day(F.col("prediction_ts"))),
+                                       corrected_labels(spark, data_dir))
+    return errors.groupBy("model_version", F.col("_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(F.abs("error")).alias("mae"),
+        F.avg("error").alias("mean_error"))

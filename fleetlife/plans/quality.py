@@ -230,3 +230,34 @@ def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_by_file(_raw(spark, data_dir), _bounds(spark, data_dir))
+
+
+def sensor_limit_review(spark: SparkSession, data_dir: str, tail: float = 0.001,
+                        split: str = "train") -> DataFrame:
+    """Do the configured limits cover what training readings show?
+
+    Per measure: the configured range, approximate low and high percentiles
+    (``tail`` and ``1 - tail``) of the latest training readings, the share of
+    those readings outside the range, and whether the range covers both
+    percentiles.  One aggregate pass; percentiles come from bounded sketches.
+    """
+    from pyspark.sql import functions as F
+
+    from fleetlife.operators.dedupe import latest_readings
+
+    bounds = _bounds(spark, data_dir)
+    train = latest_readings(_raw(spark, data_dir).where(F.col("dataset_split") == split))
+    qs = F.array(F.lit(tail), F.lit(1.0 - tail))
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for m, (lo, hi) in bounds.items():
+        aggs += [F.percentile_approx(F.when(~F.isnan(m), F.col(m)), qs, 10_000).alias(f"q_{m}"),
+                 F.count_if(quality.out_of_bounds(m, lo, hi)).alias(f"out_{m}")]
+    wide = train.agg(*aggs)
+    items = [[F.lit(m).alias("sensor"), F.lit(lo).cast("double").alias("lower"),
+              F.lit(hi).cast("double").alias("upper"), F.col(f"q_{m}")[0].alias("p_low"),
+              F.col(f"q_{m}")[1].alias("p_high"),
+              F.try_divide(F.col(f"out_{m}").cast("double"), F.col("_n").cast("double"))
+              .alias("outside_share")] for m, (lo, hi) in bounds.items()]
+    review = wide.select(F.inline(F.array(*[F.struct(*i) for i in items])))
+    return review.withColumn("covers", (F.col("lower") <= F.col("p_low"))
+                             & (F.col("p_high") <= F.col("upper")))
