@@ -34,3 +34,11 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
 def test_labels_share_the_series_exchange(spark, sf001):
     plan = _plan(labels.rul_labels(tables.readings(spark, sf001)))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_engine_history_cycle_range_and_order(spark, sf001):
+    rows = readings.engine_history(spark, sf001, engine_id=1, split="train",
+                                   cycles=(5, 40)).collect()
+    cycles = [r.cycle for r in rows]
+    assert cycles == sorted(cycles) and cycles and min(cycles) >= 5 and max(cycles) <= 40
+    assert len(cycles) == len(set(cycles))
