@@ -79,7 +79,10 @@ def limits_map(limits: DataFrame) -> dict[str, tuple[float, float]]:
     The limits table has one row per measure of the readings, so its size is
     bounded by the readings' column count; it is read as configuration.
     """
-    rows = limits.select("sensor", "lower", "upper").limit(len(MEASURES) * 4).collect()
+    bound = len(MEASURES)
+    rows = limits.select("sensor", "lower", "upper").limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"the limits table has more than {bound} rows, one per measure")
     return {r["sensor"]: (r["lower"], r["upper"]) for r in rows}
 
 
