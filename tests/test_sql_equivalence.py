@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from oracle import assert_same, duckdb_result
+from sql_check import assert_same, duckdb_result
 
 MODULES = ("readings", "quality", "ingest", "evaluation", "runs", "fleet")
 ORDERED = {"engine_history", "kpi_mae_by_run", "kpi_build_runtime", "fleet_risk_ranking"}
