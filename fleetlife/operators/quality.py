@@ -139,9 +139,8 @@ def local_failures(bounds: dict[str, tuple[float, float]]) -> dict[str, Column]:
     }
 
 
-def quarantine(raw: DataFrame, bounds: dict[str, tuple[float, float]],
-               with_source: bool = False) -> DataFrame:
-    """Stored rows that break any rule, each with all its reason codes (sorted).
+def _reasons(raw: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
+    """Every stored row with the sorted codes of the rules it breaks (empty when none).
 
     A repeated key is found by joining the keys held more than once; the
     join's hot keys are split by adaptive skew handling.
@@ -154,21 +153,22 @@ def quarantine(raw: DataFrame, bounds: dict[str, tuple[float, float]],
     codes = F.array_sort(F.filter(
         F.array(*[F.when(cond, F.lit(code)) for code, cond in rules.items()]),
         lambda x: x.isNotNull()))
-    extra = ["source_file"] if with_source else []
-    return (marked.select("engine_id", "cycle", "dataset_split", "ingested_at", *extra,
-                          codes.alias("reasons"))
-            .where(F.size("reasons") > 0))
+    return marked.select("engine_id", "cycle", "dataset_split", "ingested_at", "source_file",
+                         codes.alias("reasons"))
+
+
+def quarantine(raw: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
+    """Stored rows that break any rule, each with all its reason codes (sorted)."""
+    return (_reasons(raw, bounds).where(F.size("reasons") > 0)
+            .select("engine_id", "cycle", "dataset_split", "ingested_at", "reasons"))
 
 
 def quality_by_file(raw: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
     """Per source file (NULL its own group): stored rows, rows breaking a rule, and the share."""
-    flagged = quarantine(raw, bounds, with_source=True).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("failed_rows"))
-    totals = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    joined = totals.join(flagged, totals["source_file"].eqNullSafe(flagged["source_file"]), "left")
-    return joined.select(totals["source_file"], "rows",
-                         F.coalesce(F.col("failed_rows"), F.lit(0)).cast("long").alias("failed_rows")
-                         ).withColumn("failed_share", F.col("failed_rows") / F.col("rows"))
+    return (_reasons(raw, bounds).groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(F.size("reasons") > 0).alias("failed_rows"))
+            .withColumn("failed_share", F.col("failed_rows") / F.col("rows")))
 
 
 # -- suites -------------------------------------------------------------------
