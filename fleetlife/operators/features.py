@@ -59,6 +59,12 @@ def feature_names(sensors: Sequence[str] = INFORMATIVE_SENSORS,
     return names
 
 
+def window_feature_names(sensors: Sequence[str] = INFORMATIVE_SENSORS,
+                         windows: Sequence[int] = FEATURE_WINDOWS) -> list[str]:
+    """The computed feature columns (rolling statistics and deltas), without raw sensors."""
+    return feature_names(sensors, windows)[len(sensors):]
+
+
 def stage_readings(raw: DataFrame, sensors: Sequence[str] = INFORMATIVE_SENSORS) -> DataFrame:
     """Staged view: the latest version of each key with the keys and informative sensors.
 

@@ -15,7 +15,7 @@ from fleetlife.config import (GRAIN, INFORMATIVE_SENSORS, MEASURES, REPRODUCIBLE
 from fleetlife.operators import features, labels, stats
 from fleetlife.session import warehouse_dir
 from fleetlife.sources import tables
-from fleetlife.sources.warehouse import Warehouse
+from fleetlife.sources.warehouse import Warehouse, no_dictionary
 
 TREND_SENSORS = ("s2", "s4", "s11")
 _S = INFORMATIVE_SENSORS
@@ -177,7 +177,8 @@ def build_feature_mart(spark: SparkSession, data_dir: str, at=REPRODUCIBLE_BUILD
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Feature mart, written in full as a new table version and read back."""
     wh = warehouse or Warehouse(spark, warehouse_dir(spark))
-    return wh.commit("features_engine_cycle", features.feature_mart(_raw(spark, data_dir), at=at))
+    return wh.commit("features_engine_cycle", features.feature_mart(_raw(spark, data_dir), at=at),
+                     options=no_dictionary(features.window_feature_names()))
 
 
 def build_rul_labels(spark: SparkSession, data_dir: str, at=REPRODUCIBLE_BUILD_TS,

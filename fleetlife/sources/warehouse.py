@@ -81,10 +81,11 @@ class Warehouse:
         version = self.current_version(name)
         return None if version is None else self.version_path(name, version)
 
-    def commit(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def commit(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+               options: dict[str, str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it as read back."""
         target = self.next_version_path(name)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
@@ -181,3 +182,12 @@ class Warehouse:
 
     def model_path(self, version: str) -> str | None:
         return self.current_path(f"models/{version}")
+
+
+def no_dictionary(columns) -> dict[str, str]:
+    """Parquet writer options that skip dictionary encoding for the given columns.
+
+    Rolling statistics have about one distinct value per row, so building a
+    dictionary for them only costs time before the writer falls back.
+    """
+    return {f"parquet.enable.dictionary#{c}": "false" for c in columns}
