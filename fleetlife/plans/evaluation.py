@@ -118,6 +118,7 @@ def corrected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_rul_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels with test series corrected by the truth offsets (NULL for a test engine without truth)."""
     return corrected_labels(spark, data_dir)
 
 
@@ -144,37 +145,45 @@ def predict_baseline(spark: SparkSession, data_dir: str,
 
 
 def dedupe_prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored prediction (highest id) per reading and model version."""
     return latest_predictions(tables.predictions(spark, data_dir))
 
 
 def errors_with_last_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction errors that also carry each series' last cycle."""
     preds = latest_predictions(tables.predictions(spark, data_dir))
     return metrics.prediction_errors(preds, corrected_labels(spark, data_dir))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest stored predictions paired with corrected true remaining life, with each error."""
     return errors_with_last_cycle(spark, data_dir).select(*metrics.ERROR_COLUMNS)
 
 
 def model_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, MAE and RMSE of each model on the test split."""
     return metrics.error_metrics(prediction_errors(spark, data_dir))
 
 
 def mae_improvement(spark: SparkSession, data_dir: str, baseline: str = BASELINE_VERSION,
                     model: str = BOOSTED_VERSION) -> DataFrame:
+    """Baseline against boosted model: MAE and RMSE deltas and percentage MAE reduction."""
     return metrics.mae_improvement(model_error_metrics(spark, data_dir), baseline, model)
 
 
 def metrics_at_last_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error metrics per model at each test series' last observed cycle only."""
     errors = errors_with_last_cycle(spark, data_dir)
     return metrics.error_metrics(errors.where(F.col("cycle") == F.col("max_cycle")))
 
 
 def error_by_rul_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, MAE and signed mean error per model and band of 25 cycles of true remaining life."""
     return metrics.error_by_rul_band(prediction_errors(spark, data_dir))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of absolute error per model."""
     return metrics.approx_error_quantiles(prediction_errors(spark, data_dir))
 
 

@@ -66,6 +66,7 @@ def health_snapshot(raw: DataFrame, predictions: DataFrame, version: str = BOOST
 
 
 def engine_health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test series at its last cycle with 20-row sensor means and its latest prediction."""
     return health_snapshot(tables.readings(spark, data_dir), tables.predictions(spark, data_dir))
 
 

@@ -168,37 +168,45 @@ def _bounds(spark: SparkSession, data_dir: str) -> dict[str, tuple[float, float]
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts in the keys and every measure of the stored readings."""
     return quality.check_not_null(_raw(spark, data_dir))
 
 
 def check_accepted_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings whose split is not exactly 'train' or 'test'."""
     return quality.check_accepted_values(_raw(spark, data_dir))
 
 
 def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys over the whole table and within the train split."""
     return quality.check_unique_grain(_raw(spark, data_dir))
 
 
 def check_row_count(spark: SparkSession, data_dir: str, lo: int = 20_000,
                     hi: int = 25_000) -> DataFrame:
+    """Whether the train split's row count lies within bounds."""
     from pyspark.sql import functions as F
     return quality.check_row_count(_raw(spark, data_dir), lo, hi,
                                    F.col("dataset_split") == "train")
 
 
 def check_sensor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings outside each measure's configured range."""
     return quality.check_between(_raw(spark, data_dir), _bounds(spark, data_dir))
 
 
 def check_min_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest engine_id and cycle, and rows below 1."""
     return quality.check_min_keys(_raw(spark, data_dir))
 
 
 def check_rul_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels below zero (a guard on the label job)."""
     return quality.check_rul_nonnegative(labels.rul_labels(_raw(spark, data_dir)))
 
 
 def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings longer than their declared column width in the warehouse tables."""
     parts = []
     for table in dict.fromkeys(t for t, _, _ in COLUMN_WIDTHS):
         limits = [(c, n) for t, c, n in COLUMN_WIDTHS if t == table]
@@ -223,12 +231,14 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str,
 
 
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 18 declared data tests over the raw table, staged view and both marts."""
     raw = _raw(spark, data_dir)
     return quality.mart_tests(raw, features.stage_readings(raw), features.feature_mart(raw),
                               labels.rul_labels(raw))
 
 
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: stored rows, rows breaking a rule and their share."""
     return quality.quality_by_file(_raw(spark, data_dir), _bounds(spark, data_dir))
 
 

@@ -145,22 +145,27 @@ def stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_mean_5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each informative sensor over the last 5 readings of its series."""
     return features.rolling_mean(_raw(spark, data_dir), 5)
 
 
 def rolling_std_5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population std of each informative sensor over the last 5 readings of its series."""
     return features.rolling_std(_raw(spark, data_dir), 5)
 
 
 def rolling_mean_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each informative sensor over the last 20 readings of its series."""
     return features.rolling_mean(_raw(spark, data_dir), 20)
 
 
 def rolling_std_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population std of each informative sensor over the last 20 readings of its series."""
     return features.rolling_std(_raw(spark, data_dir), 20)
 
 
 def lag_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each informative sensor since the previous reading of its series."""
     return features.lag_delta(_raw(spark, data_dir))
 
 
@@ -201,42 +206,52 @@ def features_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_last_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last and first observed cycle and reading count of each series."""
     return stats.series_last_cycle(_raw(spark, data_dir))
 
 
 def last_cycle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' reading at its last observed cycle."""
     return stats.last_cycle_rows(_raw(spark, data_dir))
 
 
 def engine_history(spark: SparkSession, data_dir: str, engine_id: int = 1,
                    split: str = "train", cycles: tuple[int, int] | None = None) -> DataFrame:
+    """One engine's readings of one split in cycle order (the indexed lookup)."""
     return stats.engine_history(_raw(spark, data_dir), engine_id, split, cycles)
 
 
 def sensor_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of every measure, flagging constant ones."""
     return stats.sensor_variance(_raw(spark, data_dir))
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st, 50th and 99th percentiles of every measure."""
     return stats.approx_sensor_quantiles(_raw(spark, data_dir))
 
 
 def approx_distinct_engines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct engines per stored split value."""
     return stats.approx_distinct_engines(_raw(spark, data_dir))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct engines per split, plus a total row."""
     return stats.ingest_counts(_raw(spark, data_dir))
 
 
 def duplicate_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored keys held by more than one row, with copies and versions."""
     return stats.duplicate_readings_report(_raw(spark, data_dir))
 
 
 def life_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training series counted by observed life in bands of 25 cycles."""
     return stats.life_distribution(_raw(spark, data_dir))
 
 
 def sensor_by_rul(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each informative sensor per capped remaining life over training series."""
     return stats.sensor_by_rul(_raw(spark, data_dir))
 

@@ -106,33 +106,40 @@ class RunLog:
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent run-log row."""
     return runlog.latest_run(_runs(spark, data_dir))
 
 
 def parse_run_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's notes read into kind, improvement, validation flag and failed task."""
     return runlog.parsed_notes(_runs(spark, data_dir)).select(
         "run_id", "status", "note_kind", "mae_improvement_pct", "validation_passed", "failed_task")
 
 
 def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elapsed seconds of each run."""
     runs = _runs(spark, data_dir)
     return runs.select("run_id", "status",
                        runlog.runtime_s(F.col("start_ts"), F.col("end_ts")).alias("runtime_s"))
 
 
 def kpi_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last run's status and rows ingested, validation pass rate and run count."""
     return runlog.run_health(_runs(spark, data_dir))
 
 
 def kpi_mae_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged model MAE over runs, in run order."""
     return runlog.ordered_runs(_runs(spark, data_dir), "model_mae", "start_ts")
 
 
 def kpi_build_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature build time of each run, in run order."""
     return runlog.ordered_runs(_runs(spark, data_dir), "transform_runtime_s", "status")
 
 
 def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: runs, outcomes, mean MAE and mean build time."""
     return runlog.daily_summary(_runs(spark, data_dir))
 
 
