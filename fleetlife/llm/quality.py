@@ -21,6 +21,8 @@ from fleetlife.llm.text import blocks, bounded_sample, segment_sum, utf8
 TRAINING_DOCUMENTS = 2500
 PASSAGE_WORDS = 40
 HIDDEN = 12
+#: Bytes of text whose features are formed at once.
+BLOCK_BYTES = 1 << 20
 
 _KINDS = np.zeros(256, np.int64)  # 0 lower-case and other letters, 1 upper-case, 2 digit, 3 symbol, 4 mild
 _KINDS[65:91], _KINDS[48:58] = 1, 2
@@ -85,7 +87,10 @@ def train(texts: list[bytes], good: np.ndarray, weight: np.ndarray, steps: int =
           seed: int = 3) -> QualityModel:
     """Fit all weights together by Adam; ``weight`` undoes uneven sampling of the classes."""
     rng = np.random.default_rng(seed)
-    x, document = passages(texts) if texts else (np.zeros((1, 13)), np.zeros(1, np.int64))
+    parts = [passages(block) for block in blocks(texts or [b""], BLOCK_BYTES)]
+    x = np.concatenate([features for features, _ in parts])
+    first = np.cumsum([0] + [own[-1] + 1 for _, own in parts])
+    document = np.concatenate([own + n for (_, own), n in zip(parts, first, strict=False)])
     size = x.shape[1]
     model = QualityModel(x.mean(axis=0), x.std(axis=0) + 1e-3, {
         "encode": rng.normal(0, size ** -0.5, (size, HIDDEN)), "encode_bias": np.zeros(HIDDEN),
@@ -142,6 +147,6 @@ def quality(text: Column, model: QualityModel, spark) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([shared.value.score(b) for b in blocks(texts, 1 << 20)] or [[]]))
+        return pd.Series(np.concatenate([shared.value.score(b) for b in blocks(texts, BLOCK_BYTES)] or [[]]))
 
     return score(utf8(text))
