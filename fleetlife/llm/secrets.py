@@ -30,6 +30,8 @@ PATTERNS = (
 LEARNED = "tagged"
 #: Texts that training reads, and words around a secret that it learns from.
 TRAINING_TEXTS, AROUND = 8000, 12
+#: Most stretches of each kind from one block of texts.
+STRETCHES = 60
 
 _WORD = re.compile(rb"\S+")
 _KEYWORD = re.compile(rb"(?i:pass|pwd|secret|token|key|auth|credential)")
@@ -147,19 +149,13 @@ class SecretTagger:
         return found
 
 
-def train(texts: list[bytes], steps: int = 150, seed: int = 5) -> SecretTagger:
-    """Fit by the likelihood of the patterns' tags, over stretches of words.
-
-    Without a secret to learn from, the field finds none.
-    """
-    rng = np.random.default_rng(seed)
+def _stretches(texts: list[bytes], rng: np.random.Generator) -> dict[str, np.ndarray] | None:
+    """Inputs and true tags of words around secrets, around other odd words and anywhere."""
     codes, looks, text, files = _tokens(texts)
-    size = looks.shape[1]
-    model = SecretTagger(np.zeros((size, 3)), np.zeros((size, 3)), np.zeros((size, 3)),
-                         np.zeros((2, 3)), np.array([[0.0, 0, -4], [0, -2, 0], [0, -2, 0]]))
-    model.own[0, _OUT] = 5.0
+    if len(codes) < 2 * AROUND:
+        return None
     labels = np.zeros(len(codes), np.int64)
-    first = np.cumsum(np.bincount(text, minlength=len(texts))) - np.bincount(text, minlength=len(texts))
+    first = np.searchsorted(text, np.arange(len(texts)))
     for i, t in enumerate(texts):
         if spans := pattern_spans(t):
             places = np.array([m.span() for m in _WORD.finditer(t)])
@@ -167,20 +163,32 @@ def train(texts: list[bytes], steps: int = 150, seed: int = 5) -> SecretTagger:
                 covered = first[i] + np.flatnonzero((places[:, 0] < end) & (places[:, 1] > begin))
                 labels[covered] = _INSIDE
                 labels[covered[0]] = _BEGIN
-    secrets = np.flatnonzero(labels == _BEGIN)
-    if not len(secrets) or len(codes) < 2 * AROUND:
-        return model
-    odd = np.flatnonzero((looks[codes, 8] > 0) & (labels == 0))
-    middle = np.concatenate([rng.permutation(secrets)[:1500], rng.permutation(odd)[:1500],
-                             rng.integers(0, len(codes), 1500)])
+    odd = np.flatnonzero((looks[codes, 8] > 0) & (labels == _OUT))
+    middle = np.concatenate([rng.permutation(np.flatnonzero(labels == _BEGIN))[:STRETCHES],
+                             rng.permutation(odd)[:STRETCHES], rng.integers(0, len(codes), STRETCHES)])
     at = np.clip(middle - AROUND, 0, len(codes) - 2 * AROUND)[:, None] + np.arange(2 * AROUND)
-    inside = text[at] == text[middle][:, None]
-    x = looks[codes[at]]
-    before, after = looks[codes[np.maximum(at - 1, 0)]], looks[codes[np.minimum(at + 1, len(codes) - 1)]]
-    before[text[np.maximum(at - 1, 0)] != text[at]] = 0
-    after[text[np.minimum(at + 1, len(codes) - 1)] != text[at]] = 0
-    inputs = {"own": x, "before": before, "after": after, "file": files[text[at]]}
-    truth = np.eye(3)[np.where(inside, labels[at], _OUT)]
+    left, right = np.maximum(at - 1, 0), np.minimum(at + 1, len(codes) - 1)
+    return {"own": looks[codes[at]],
+            "before": looks[codes[left]] * (text[left] == text[at])[..., None],
+            "after": looks[codes[right]] * (text[right] == text[at])[..., None],
+            "file": files[text[at]], "tags": np.eye(3)[labels[at]]}
+
+
+def train(texts: list[bytes], steps: int = 150, seed: int = 5) -> SecretTagger:
+    """Fit by the likelihood of the patterns' tags, over stretches of words.
+
+    Without a secret to learn from, the field finds none.
+    """
+    rng = np.random.default_rng(seed)
+    found = [s for block in blocks(texts, 1 << 20) if (s := _stretches(block, rng))]
+    size = shapes(np.array([b"a"], dtype=object)).shape[1]
+    model = SecretTagger(np.zeros((size, 3)), np.zeros((size, 3)), np.zeros((size, 3)),
+                         np.zeros((2, 3)), np.array([[0.0, 0, -4], [0, -2, 0], [0, -2, 0]]))
+    model.own[0, _OUT] = 5.0
+    if not any(s["tags"][..., _BEGIN].any() for s in found):
+        return model
+    inputs = {k: np.concatenate([s[k] for s in found]) for k in ("own", "before", "after", "file", "tags")}
+    truth = inputs.pop("tags")
     pairs = np.einsum("nta,ntb->ab", truth[:, :-1], truth[:, 1:])
     moments = {k: [np.zeros_like(getattr(model, k)) for _ in range(2)] for k in (*inputs, "step")}
     for n in range(1, steps + 1):
@@ -190,7 +198,7 @@ def train(texts: list[bytes], steps: int = 150, seed: int = 5) -> SecretTagger:
         slopes = {k: v.reshape(len(error), -1).T @ error for k, v in inputs.items()}
         slopes["step"] = two - pairs
         for k, slope in slopes.items():
-            slope = slope / len(at) + 1e-3 * getattr(model, k)
+            slope = slope / len(truth) + 1e-3 * getattr(model, k)
             a, b = moments[k]
             a += 0.1 * (slope - a)
             b += 0.01 * (slope ** 2 - b)
