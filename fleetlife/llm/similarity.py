@@ -3,11 +3,12 @@
 A size-aware heavy-light set join.  Sets are compared within size classes.
 Small sets list all their subsets of one fixed size, which two similar sets
 must share.  Large sets are cut into one part more than two similar sets can
-have differences, so that similar sets agree on a part.  The size from which
-sets count as large is the one where listing subsets begins to cost more than
-scanning.  Sets that share a subset or a part, directly or through others,
-form a neighbourhood; there, inverted lists from n-grams to sets are scanned to
-count exact overlaps.
+have differences, so that similar sets agree on a part.  Where that would leave
+parts of very few n-grams, a set's rarest n-grams serve instead: similar sets
+share one of those.  The size from which sets count as large is the one where
+listing subsets begins to cost more than scanning.  Sets that share a subset,
+part or rare n-gram, directly or through others, form a neighbourhood; there,
+inverted lists from n-grams to sets are scanned to count exact overlaps.
 
 Copies of one set are joined by its digest before anything else, so a large
 group of copies costs as much as one document.  A large neighbourhood is split
@@ -35,6 +36,11 @@ BLOCK_NGRAMS = 2_000_000
 #: Largest set size for which subsets are considered at all.
 MOST_LIGHT = 40
 
+#: Least average n-grams in a part.
+THICK = 6
+#: Counters that n-grams share when their frequency is estimated, and those sent at once.
+COUNTERS, SLICE = 1 << 21, 1 << 15
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,6 +86,15 @@ class Likeness:
         spare = 2 + needed // 20
         return needed + spare, spare
 
+    @property
+    def thick(self) -> bool:
+        """Whether parts hold enough n-grams not to be alike by chance."""
+        return (100 + self.percent) / (2 * (100 - self.percent)) >= THICK
+
+    def rarest(self, size: int) -> int:
+        """Of this many n-grams of a set, in any fixed order, a similar set has one among its own."""
+        return size - -(-size * self.percent // 100) + 1
+
     def subset(self, low: int) -> int:
         """N-grams that a set of at least ``low`` shares with each similar set."""
         return -(-low * self.percent // 100)
@@ -102,8 +117,11 @@ def light_limit(likeness: Likeness, sizes: dict[int, int]) -> int:
 
 
 def keys(grams: np.ndarray, likeness: Likeness, classes: list[tuple[int, int]],
-         starts: np.ndarray, light: int) -> np.ndarray:
-    """Hashes of which two similar sets share at least one."""
+         starts: np.ndarray, light: int, counts: np.ndarray | None) -> np.ndarray:
+    """Hashes of which two similar sets share at least one.
+
+    ``counts`` estimates how frequent n-grams are, where parts would be thin.
+    """
     own = int(np.searchsorted(starts, len(grams), side="right")) - 1
     spread = mix(grams + np.uint64(1))
     found = []
@@ -115,6 +133,10 @@ def keys(grams: np.ndarray, likeness: Likeness, classes: list[tuple[int, int]],
             left = spread[np.array(out, np.int64).reshape(len(out), max(len(grams) - size, 0))].sum(axis=1, dtype=np.uint64)
             sums = spread.sum(dtype=np.uint64, keepdims=True) - left
             tag = 2 * k
+        elif counts is not None:
+            order = np.lexsort((grams, counts[(grams % np.uint64(COUNTERS)).astype(np.int64)]))
+            found.append(grams[order[:likeness.rarest(len(grams))]])
+            break
         else:
             n, spare = likeness.parts(high)
             part = (grams % np.uint64(n)).astype(np.int64)
@@ -241,6 +263,29 @@ def without_similar(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     return once.unionByName(repeated).drop(key)
 
 
+def _frequencies(texts: DataFrame, likeness: Likeness) -> np.ndarray:
+    """Occurrences of all n-grams, in a fixed number of counters that they share."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, (likeness.ngrams(text) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        if total.any():
+            yield pd.DataFrame({"slice": range(COUNTERS // SLICE),
+                                "counts": [c.tobytes() for c in total.reshape(-1, SLICE)]})
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, np.int64) for c in group["counts"])
+        return pd.DataFrame({"slice": group["slice"][:1], "counts": [total.tobytes()]})
+
+    schema = "slice long, counts binary"
+    counted = texts.select("text").mapInPandas(count, schema).groupBy("slice").applyInPandas(add, schema)
+    total = np.zeros((COUNTERS // SLICE, SLICE), np.int64)
+    for row in counted.collect():
+        total[row["slice"]] = np.frombuffer(row["counts"], np.int64)
+    return total.reshape(-1)
+
+
 def _neighbourhoods(texts: DataFrame, likeness: Likeness, light: int) -> DataFrame:
     """Sets (``node``) that share a key, with one ``root`` for all that are connected."""
     classes = likeness.classes()
@@ -251,12 +296,14 @@ def _neighbourhoods(texts: DataFrame, likeness: Likeness, light: int) -> DataFra
             for begin in range(0, len(batch), 500):
                 sets = [s for t in batch["text"][begin:begin + 500] if len(s := likeness.ngrams(t))]
                 if sets:
-                    found = [keys(s, likeness, classes, starts, light) for s in sets]
+                    found = [keys(s, likeness, classes, starts, light, shared.value) for s in sets]
                     nodes = np.array([digest(s) for s in sets], np.uint64)
                     yield pd.DataFrame({
                         "key": np.concatenate(found).view(np.int64),
                         "node": np.repeat(nodes, [len(f) for f in found]).view(np.int64)})
 
+    counts = None if likeness.thick else _frequencies(texts, likeness)
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
     spelled = texts.select("text").mapInPandas(spell, "key long, node long")
     first = F.min("node").over(Window.partitionBy("key"))
     return components(spelled.select(F.col("node").alias("a"), first.alias("b")))
