@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetlife.llm.text import LETTERS, blocks, bounded_sample, mix, segment_sum, utf8
 
 #: Most labelled documents of each class that training reads.
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 1500
 PASSAGE_WORDS = 8
 #: Passages of each class that one round of training visits.
 ROUND_PASSAGES = 80_000
@@ -30,8 +30,17 @@ DIMENSIONS = 8
 SHORTEST, LONGEST = 3, 5
 
 
+#: Words whose n-grams are formed at once.
+WORDS_AT_ONCE = 50_000
+
+
 def subwords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of each word's n-grams and of the whole word, and where each word ends."""
+    parts = [_subwords(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+    return np.concatenate([b for b, _ in parts]), np.cumsum(np.concatenate([n for _, n in parts]))
+
+
+def _subwords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     spelled = np.frombuffer(b"".join(b"<" + w + b">" for w in words), np.uint8).astype(np.uint64)
     lengths = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
     owner = np.repeat(np.arange(len(words)), lengths)
@@ -46,8 +55,8 @@ def subwords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             owners.append(owner[:len(rolling)][inside])
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    buckets = (np.concatenate(found)[order] % np.uint64(BUCKETS)).astype(np.int64)
-    return buckets, np.cumsum(np.bincount(owner, minlength=len(words)))
+    buckets = (np.concatenate(found)[order] % np.uint64(BUCKETS)).astype(np.int32)
+    return buckets, np.bincount(owner, minlength=len(words))
 
 
 @dataclass
@@ -98,8 +107,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.scale * most + self.offset, -50, 50)))
 
 
-def train(texts: list[bytes], toxic: np.ndarray, rounds: int = 6, seed: int = 7) -> ToxicityModel:
-    """Fit vectors and softmax on labelled texts; with one class only, scores are constant."""
+def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray | None = None, rounds: int = 6,
+          seed: int = 7) -> ToxicityModel:
+    """Fit vectors and softmax on labelled texts; with one class only, scores are constant.
+
+    ``weight`` says how many documents each text stands for when the threshold is set.
+    """
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS), 0.0, 4.0 if toxic.any() else -4.0)
     rng = np.random.default_rng(seed)
@@ -141,7 +154,7 @@ def train(texts: list[bytes], toxic: np.ndarray, rounds: int = 6, seed: int = 7)
     model = ToxicityModel(vectors @ softmax, 1.0, 0.0)
     most = np.full(len(texts), -50.0)
     np.maximum.at(most, p.document, model.passages(p))
-    return _calibrated(model, most, toxic.astype(float))
+    return _calibrated(model, most, toxic, np.ones(len(toxic)) if weight is None else weight)
 
 
 def _spread(begins: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,13 +164,14 @@ def _spread(begins: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[n
     return values[np.arange(len(member)) + (begins - np.cumsum(lengths) + lengths)[member]], member
 
 
-def _calibrated(model: ToxicityModel, most: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, most: np.ndarray, toxic: np.ndarray,
+                weight: np.ndarray) -> ToxicityModel:
     """Scale scores so that half marks the threshold with the fewest errors."""
     order = np.argsort(most)
-    wrong = np.concatenate([[0], np.cumsum(toxic[order])]) \
-        + np.concatenate([np.cumsum((1 - toxic[order])[::-1])[::-1], [0]])
+    wrong = np.concatenate([[0], np.cumsum((toxic * weight)[order])]) \
+        + np.concatenate([np.cumsum(((1 - toxic) * weight)[order][::-1])[::-1], [0]])
     ranked = np.concatenate([[most[order[0]] - 1], most[order], [most[order[-1]] + 1]])
-    best = np.flatnonzero(wrong == wrong.min())
+    best = np.flatnonzero(wrong <= wrong.min() + 1e-6)
     cut = best[len(best) // 2]
     middle = (ranked[cut] + ranked[cut + 1]) / 2
     spread = max(np.std(most[most > -50]), 1e-3) if (most > -50).any() else 1.0
@@ -171,14 +185,14 @@ def fit_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> To
     """
     rows = labelled.where(F.col("toxic").isin(0, 1))
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    drawn = [bounded_sample(rows.where(F.col("toxic") == k), F.col("text"), documents, n, "toxicity")
-             for k, n in sorted(sizes.items())]
-    if not drawn:
-        return train([], np.zeros(0, np.int64))
-    table = pd.concat([d.select(utf8(F.coalesce("text", F.lit(""))).alias("text"), "toxic")
-                       .toArrow().to_pandas() for d in drawn])
-    table = table.sort_values(["toxic", "text"])
-    return train(table["text"].tolist(), table["toxic"].to_numpy())
+    texts, toxic, weight = [], [], []
+    for k, n in sorted(sizes.items()):
+        drawn = bounded_sample(rows.where(F.col("toxic") == k), F.col("text"), documents, n, "toxicity")
+        found = drawn.select(utf8(F.coalesce("text", F.lit(""))).alias("t")).toArrow()["t"].to_pylist()
+        texts += sorted(found)
+        toxic += [k] * len(found)
+        weight += [n / max(len(found), 1)] * len(found)
+    return train(texts, np.array(toxic, np.int64), np.array(weight))
 
 
 def toxicity(text: Column, model: ToxicityModel, spark) -> Column:
