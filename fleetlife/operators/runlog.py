@@ -95,7 +95,9 @@ def latest_run(runs: DataFrame) -> DataFrame:
 def parsed_notes(runs: DataFrame) -> DataFrame:
     """Each run with ``note_kind``, the typed JSON fields and the failed task key."""
     notes = F.col("notes")
-    is_object = F.json_object_keys(notes).isNotNull()
+    # inside an array, text after the object makes the whole invalid
+    alone = F.json_array_length(F.concat(F.lit("["), notes, F.lit("]"))) == 1
+    is_object = F.json_object_keys(notes).isNotNull() & F.coalesce(alone, F.lit(False))
     kind = (F.when(notes.isNull(), F.lit("null"))
             .when(is_object, F.lit("json"))
             .when(notes.startswith(FAILURE_PREFIX), F.lit("failure"))

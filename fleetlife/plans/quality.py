@@ -215,9 +215,14 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_readings(spark: SparkSession, data_dir: str, fail_on_error: bool = False,
-                          lo: int = 20_000, hi: int = 25_000) -> DataFrame:
-    """Summary of the raw-table suite; raises ``ValidationError`` on failure when asked."""
-    summary, _ = quality.validation_suite(_raw(spark, data_dir), _bounds(spark, data_dir), lo, hi)
+                          lo: int = 20_000, hi: int = 25_000,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    """Summary of the raw-table suite; raises ``ValidationError`` on failure when asked.
+
+    The outcome of each check is written as the table ``validation_checks``.
+    """
+    summary, detail = quality.validation_suite(_raw(spark, data_dir), _bounds(spark, data_dir), lo, hi)
+    (warehouse or Warehouse(spark, warehouse_dir(spark))).commit("validation_checks", detail)
     quality.gate(summary.first(), fail_on_error, "raw-table validation")
     return summary
 

@@ -20,10 +20,12 @@ from fleetlife.config import MEASURES, PARSED_SCHEMA
 
 N_FIELDS = 2 + len(MEASURES)
 # An integer field: optional sign, digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"[+-]?[0-9]+"
 # A decimal field: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.  NaN, Infinity and other words do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# A whole data line: two integers, then the measures.
+LINE_PATTERN = rf"\A{INT_PATTERN}[ \t]+{INT_PATTERN}(?:[ \t]+{DECIMAL_PATTERN}){{{len(MEASURES)}}}\z"
 _INF = float("inf")
 
 
@@ -44,14 +46,12 @@ def split_from_name(path: Column) -> Column:
 
 
 def _int_field(fields: Column, i: int) -> Column:
-    tok = F.get(fields, i)
-    return F.when(tok.rlike(INT_PATTERN), tok.try_cast(T.IntegerType()))
+    return F.get(fields, i).try_cast(T.IntegerType())
 
 
 def _double_field(fields: Column, i: int) -> Column:
-    tok = F.get(fields, i)
-    val = tok.try_cast(T.DoubleType())
-    return F.when(tok.rlike(DECIMAL_PATTERN) & (F.abs(val) < F.lit(_INF)), val)
+    val = F.get(fields, i).try_cast(T.DoubleType())
+    return F.when(F.abs(val) < F.lit(_INF), val)
 
 
 def tokenize(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -63,7 +63,8 @@ def tokenize(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     The cleaned text and its fields come out of a generator, so later filters
     and projections refer to them as columns: the regex work runs once per
-    line instead of being copied into every expression that uses a field.
+    line instead of being copied into every expression that uses a field.  One
+    pattern checks the whole line; fields are cast only where it matches.
     """
     text = clean_line(F.col("line"))
     cut = F.struct(text.alias("_text"), F.split(text, r"[ \t]+").alias("_fields"))
@@ -72,6 +73,9 @@ def tokenize(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
         staged = staged.where(F.col("_text") != "")
     staged = (staged.withColumn("empty", F.col("_text") == "")
               .withColumn("dataset_split", split_from_name(F.col("source_file"))))
+    staged = staged.withColumn("_fields", F.when(
+        (F.size("_fields") != N_FIELDS) | F.col("_text").rlike(LINE_PATTERN), F.col("_fields"))
+        .otherwise(F.array_repeat(F.lit(""), N_FIELDS)))
     typed = staged.select(
         "*",
         _int_field(F.col("_fields"), 0).alias("engine_id"),

@@ -15,8 +15,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^version_(\d{6})$")
-_GENERATION = re.compile(r"^generation_(\d{6})$")
+_VERSION = re.compile(r"^version_(\d{6,})$")
+_GENERATION = re.compile(r"^generation_(\d{6,})$")
 _BUCKET_DIR = re.compile(r"^([A-Za-z_][A-Za-z0-9_]*)=(-?\d+)$")
 
 
@@ -119,7 +119,8 @@ class Warehouse:
         """Write rows of some buckets as a new generation; they replace those buckets.
 
         Nothing is overwritten or removed: a bucket's rows are read from the
-        latest committed generation that holds it.
+        latest committed generation that holds it.  Spark splits a bucket that is
+        larger than others between several tasks.
         """
         root = self._Path(self.path(name))
         taken = []
@@ -127,7 +128,7 @@ class Warehouse:
             taken = [int(m.group(1)) for st in self._fs.listStatus(root)
                      if (m := _GENERATION.match(st.getPath().getName()))]
         gen = (max(taken) + 1) if taken else 1
-        df.repartition(bucket).write.mode("errorifexists").partitionBy(bucket).parquet(
+        df.hint("rebalance", bucket).write.mode("errorifexists").partitionBy(bucket).parquet(
             self.path(name, f"generation_{gen:06d}"))
         return gen
 
