@@ -144,7 +144,7 @@ def with_next(docs: DataFrame, columns: list[str], rows: int = ORDERED_ROWS) ->
     count = max(1, -(-total // rows))
     cuts = docs.select(F.percentile_approx("doc_id", [i / count for i in range(1, count)] or [0.5], 10_000)
                        ).first()[0] or []
-    inner = sorted({float(c) for c in cuts})
+    inner = sorted({float(c) for c in cuts}) or [0.0]
     place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
     ranged = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="place", outputCol="range",
                         ).transform(docs.withColumn("place", place)).drop("place")

@@ -84,13 +84,14 @@ def _list(values: list) -> Column:
 def rare_words(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> dict[str, list[str]]:
     """Per notice its words that fewest documents contain, rarest first.
 
-    Counts every document.  Only words that a notice has once give a position.
+    Counts every document; words that no document has come last.  Only words that
+    a notice has once give a position.
     """
     known = sorted({w for n in notices for w in n.words})
     seen = docs.select(F.explode(F.array_intersect(_words(F.col("text")), _list(known))).alias("word"))
     frequency = {r["word"]: r["count"] for r in seen.groupBy("word").count().collect()}
     return {n.text: sorted({w for w in n.words if n.words.count(w) == 1},
-                           key=lambda w: (frequency.get(w, 0), w))[:ANCHORS] for n in notices}
+                           key=lambda w: (w not in frequency, frequency.get(w, 0), w))[:ANCHORS] for n in notices}
 
 
 def find_licenses(docs: DataFrame, column: str = "license", notices: tuple[Notice, ...] = NOTICES) -> DataFrame:

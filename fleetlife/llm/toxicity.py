@@ -23,8 +23,8 @@ from fleetlife.llm.text import LETTERS, blocks, bounded_sample, mix, segment_sum
 #: Most labelled documents of each class that training reads.
 TRAINING_DOCUMENTS = 1500
 PASSAGE_WORDS = 8
-#: Passages of each class that one round of training visits.
-ROUND_PASSAGES = 80_000
+#: Passages of each class that one round of training visits, and least steps that it takes.
+ROUND_PASSAGES, ROUND_STEPS = 80_000, 40
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 SHORTEST, LONGEST = 3, 5
@@ -123,16 +123,20 @@ def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray | None = Non
     softmax = rng.normal(0, 0.5, DIMENSIONS)
     bias, speed = 0.0, np.full(BUCKETS, 1e-6)
     label = toxic[p.document].astype(float)
-    clean, suspect = np.flatnonzero(label == 0), np.flatnonzero(label == 1)
+    held = np.arange(len(texts)) % 5 == 4  # sets the threshold, if it has both classes
+    if len(set(toxic[held].tolist())) < 2:
+        held[:] = False
+    learned = ~held[p.document]
+    clean, suspect = np.flatnonzero((label == 0) & learned), np.flatnonzero((label == 1) & learned)
     for k in range(rounds):
         if k >= 2:
             scores = ToxicityModel(vectors @ softmax, 1.0, 0.0).passages(p)
             order = np.lexsort((-scores, p.document))
             top = order[np.unique(p.document[order], return_index=True)[1]]
-            suspect = np.repeat(top[label[top] == 1], 5)
+            suspect = np.repeat(top[(label[top] == 1) & learned[top]], 5)
         use = np.concatenate([rng.permutation(clean)[:ROUND_PASSAGES],
                               rng.permutation(suspect)[:ROUND_PASSAGES]])
-        for batch in np.array_split(rng.permutation(use), max(1, len(use) // 2048)):
+        for batch in np.array_split(rng.permutation(use), max(ROUND_STEPS, len(use) // 2048)):
             words, member = _spread(p.begins[batch], p.ends[batch], p.words)
             own, inverse = np.unique(words, return_inverse=True)
             rows, word = _spread(begins[own], ends[own], buckets)
@@ -154,7 +158,9 @@ def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray | None = Non
     model = ToxicityModel(vectors @ softmax, 1.0, 0.0)
     most = np.full(len(texts), -50.0)
     np.maximum.at(most, p.document, model.passages(p))
-    return _calibrated(model, most, toxic, np.ones(len(toxic)) if weight is None else weight)
+    weight = np.ones(len(toxic)) if weight is None else weight
+    told = held if held.any() else ~held
+    return _calibrated(model, most[told], toxic[told], weight[told])
 
 
 def _spread(begins: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
