@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.config import ACCEPTED_SPLITS, GRAIN, MEASURES
+from fleetlife.operators.sizing import bounded_broadcast
 
 NOT_NULL_COLUMNS = ("engine_id", "cycle", "dataset_split", *MEASURES)
 
@@ -142,12 +143,12 @@ def local_failures(bounds: dict[str, tuple[float, float]]) -> dict[str, Column]:
 def _reasons(raw: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
     """Every stored row with the sorted codes of the rules it breaks (empty when none).
 
-    A repeated key is found by joining the keys held more than once; the
-    join's hot keys are split by adaptive skew handling.
+    A repeated key is found by joining the keys held more than once.  While
+    these are few they are broadcast, so a key with many copies stays spread out.
     """
     repeated = (raw.groupBy(*GRAIN).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select(*GRAIN, F.lit(True).alias("_repeated")))
-    marked = raw.join(repeated, list(GRAIN), "left")
+    marked = raw.join(bounded_broadcast(repeated), list(GRAIN), "left")
     rules = local_failures(bounds)
     rules["duplicate_key"] = F.coalesce(F.col("_repeated"), F.lit(False))
     codes = F.array_sort(F.filter(
