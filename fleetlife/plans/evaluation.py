@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.config import BASELINE_VERSION, BOOSTED_VERSION, GRAIN, RUL_CAP
+from fleetlife.config import BASELINE_VERSION, BOOSTED_VERSION, GRAIN, RUL_CAP, SERIES_KEYS
 from fleetlife.operators import labels, metrics
 from fleetlife.operators.dedupe import latest_predictions, latest_readings
+from fleetlife.operators.sizing import bounded_broadcast
 from fleetlife.session import warehouse_dir
 from fleetlife.sources import tables
-from fleetlife.sources.warehouse import Warehouse
+from fleetlife.sources.warehouse import Warehouse, current_readings
 
 _LATEST_R = """(SELECT * FROM sensor_readings QUALIFY row_number() OVER (
   PARTITION BY engine_id, cycle, dataset_split ORDER BY ingested_at DESC) = 1)"""
@@ -111,9 +112,16 @@ def _wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse(spark, warehouse_dir(spark))
 
 
-def corrected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels of the stored readings with test offsets applied."""
-    return labels.apply_rul_offset(labels.rul_labels(tables.readings(spark, data_dir)),
+def corrected_labels(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    """Labels of the stored readings with test offsets applied.
+
+    Given predictions (``scored``), only series that have some are labelled.
+    """
+    readings = current_readings(spark, data_dir)
+    if scored is not None:
+        series = scored.select(*SERIES_KEYS).distinct()
+        readings = readings.join(bounded_broadcast(series), list(SERIES_KEYS), "left_semi")
+    return labels.apply_rul_offset(labels.rul_labels(readings),
                                    labels.load_rul_truth(tables.rul_truth(spark, data_dir)))
 
 
@@ -131,15 +139,16 @@ def save_baseline(spark: SparkSession, model: DataFrame, warehouse: Warehouse,
 def fit_baseline(spark: SparkSession, data_dir: str,
                  warehouse: Warehouse | None = None) -> DataFrame:
     """Baseline model from the training labels, saved as ``baseline_mean``."""
-    model = metrics.fit_baseline(labels.rul_labels(tables.readings(spark, data_dir)))
-    return save_baseline(spark, model, _wh(spark, warehouse))
+    wh = _wh(spark, warehouse)
+    model = metrics.fit_baseline(labels.rul_labels(current_readings(spark, data_dir, wh)))
+    return save_baseline(spark, model, wh)
 
 
 def predict_baseline(spark: SparkSession, data_dir: str,
                      warehouse: Warehouse | None = None) -> DataFrame:
     """Every test reading scored with the saved per-cycle baseline."""
     model = fit_baseline(spark, data_dir, warehouse)
-    test = latest_readings(tables.readings(spark, data_dir).where(
+    test = latest_readings(current_readings(spark, data_dir, warehouse).where(
         F.col("dataset_split") == "test"), list(GRAIN))
     return metrics.predict_baseline(test, model)
 
@@ -152,7 +161,7 @@ def dedupe_prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def errors_with_last_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction errors that also carry each series' last cycle."""
     preds = latest_predictions(tables.predictions(spark, data_dir))
-    return metrics.prediction_errors(preds, corrected_labels(spark, data_dir))
+    return metrics.prediction_errors(preds, corrected_labels(spark, data_dir, preds))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +221,7 @@ def error_by_prediction_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     history = tables.predictions(spark, data_dir)
     errors = metrics.prediction_errors(history.withColumn("_day", utc_day(F.col("prediction_ts"))),
-                                       corrected_labels(spark, data_dir))
+                                       corrected_labels(spark, data_dir, history))
     return errors.groupBy("model_version", F.col("_day").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(F.abs("error")).alias("mae"),
         F.avg("error").alias("mean_error"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlife.config import BOOSTED_VERSION, GRAIN, SERIES_KEYS
 from fleetlife.operators.dedupe import latest_predictions, latest_readings
 from fleetlife.sources import tables
+from fleetlife.sources.warehouse import current_readings
 
 SNAPSHOT_SENSORS = ("s2", "s4", "s11")
 _WINDOW = 20
@@ -67,7 +68,7 @@ def health_snapshot(raw: DataFrame, predictions: DataFrame, version: str = BOOST
 
 def engine_health_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test series at its last cycle with 20-row sensor means and its latest prediction."""
-    return health_snapshot(tables.readings(spark, data_dir), tables.predictions(spark, data_dir))
+    return health_snapshot(current_readings(spark, data_dir), tables.predictions(spark, data_dir))
 
 
 def fleet_risk_ranking(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -15,6 +15,7 @@ from fleetlife.operators import features, labels, quality
 from fleetlife.session import warehouse_dir
 from fleetlife.sources import tables
 from fleetlife.sources.warehouse import Warehouse
+from fleetlife.sources.warehouse import current_readings as _raw
 
 _KEYS = ("engine_id", "cycle", "dataset_split")
 _SPLITS_SQL = ", ".join(f"'{v}'" for v in ACCEPTED_SPLITS)
@@ -159,10 +160,6 @@ MART_TESTS_SQL = " UNION ALL ".join(
                 ("engine_id", "cycle", "true_rul", "failure_flag"), [("failure_flag", "0, 1")]))
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.readings(spark, data_dir)
-
-
 def _bounds(spark: SparkSession, data_dir: str) -> dict[str, tuple[float, float]]:
     return quality.limits_map(tables.sensor_limits(spark, data_dir))
 
@@ -221,8 +218,9 @@ def validate_raw_readings(spark: SparkSession, data_dir: str, fail_on_error: boo
 
     The outcome of each check is written as the table ``validation_checks``.
     """
-    summary, detail = quality.validation_suite(_raw(spark, data_dir), _bounds(spark, data_dir), lo, hi)
-    (warehouse or Warehouse(spark, warehouse_dir(spark))).commit("validation_checks", detail)
+    wh = warehouse or Warehouse(spark, warehouse_dir(spark))
+    summary, detail = quality.validation_suite(_raw(spark, data_dir, wh), _bounds(spark, data_dir), lo, hi)
+    wh.commit("validation_checks", detail)
     quality.gate(summary.first(), fail_on_error, "raw-table validation")
     return summary
 
@@ -231,13 +229,13 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str,
                             warehouse: Warehouse | None = None) -> DataFrame:
     """Rows breaking any rule with all reasons, written as the quarantine table."""
     wh = warehouse or Warehouse(spark, warehouse_dir(spark))
-    bad = quality.quarantine(_raw(spark, data_dir), _bounds(spark, data_dir))
+    bad = quality.quarantine(_raw(spark, data_dir, wh), _bounds(spark, data_dir))
     return wh.commit("quarantine_readings", bad)
 
 
-def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_tests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The 18 declared data tests over the raw table, staged view and both marts."""
-    raw = _raw(spark, data_dir)
+    raw = _raw(spark, data_dir, warehouse)
     return quality.mart_tests(raw, features.stage_readings(raw), features.feature_mart(raw),
                               labels.rul_labels(raw))
 

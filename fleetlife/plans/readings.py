@@ -14,8 +14,8 @@ from fleetlife.config import (GRAIN, INFORMATIVE_SENSORS, MEASURES, REPRODUCIBLE
                               SERIES_KEYS)
 from fleetlife.operators import features, labels, stats
 from fleetlife.session import warehouse_dir
-from fleetlife.sources import tables
 from fleetlife.sources.warehouse import Warehouse, no_dictionary
+from fleetlife.sources.warehouse import current_readings as _raw
 
 TREND_SENSORS = ("s2", "s4", "s11")
 _S = INFORMATIVE_SENSORS
@@ -135,10 +135,6 @@ SENSOR_BY_RUL_SQL = _with_latest(
     " FROM r WHERE dataset_split = 'train') GROUP BY true_rul")
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.readings(spark, data_dir)
-
-
 def stage_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged view: latest version of each reading with keys and the 14 informative sensors."""
     return features.stage_readings(_raw(spark, data_dir))
@@ -182,7 +178,7 @@ def build_feature_mart(spark: SparkSession, data_dir: str, at=REPRODUCIBLE_BUILD
                        warehouse: Warehouse | None = None) -> DataFrame:
     """Feature mart, written in full as a new table version and read back."""
     wh = warehouse or Warehouse(spark, warehouse_dir(spark))
-    return wh.commit("features_engine_cycle", features.feature_mart(_raw(spark, data_dir), at=at),
+    return wh.commit("features_engine_cycle", features.feature_mart(_raw(spark, data_dir, wh), at=at),
                      options=no_dictionary(features.window_feature_names()))
 
 
@@ -190,7 +186,7 @@ def build_rul_labels(spark: SparkSession, data_dir: str, at=REPRODUCIBLE_BUILD_T
                      warehouse: Warehouse | None = None) -> DataFrame:
     """Label mart, written in full as a new table version and read back."""
     wh = warehouse or Warehouse(spark, warehouse_dir(spark))
-    return wh.commit("labels_rul", labels.rul_labels(_raw(spark, data_dir), at=at))
+    return wh.commit("labels_rul", labels.rul_labels(_raw(spark, data_dir, wh), at=at))
 
 
 def features_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:

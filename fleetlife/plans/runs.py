@@ -19,7 +19,7 @@ from fleetlife.config import BOOSTED_VERSION, RUN_LOG_SCHEMA
 from fleetlife.operators import quality, runlog, stats
 from fleetlife.session import warehouse_dir
 from fleetlife.sources import tables
-from fleetlife.sources.warehouse import Warehouse
+from fleetlife.sources.warehouse import Warehouse, current_readings
 
 log = logging.getLogger(__name__)
 
@@ -159,7 +159,7 @@ def record_success_run(spark: SparkSession, data_dir: str,
 
     wh = warehouse or Warehouse(spark, warehouse_dir(spark))
     start = _now()
-    raw = tables.readings(spark, data_dir)
+    raw = current_readings(spark, data_dir, wh)
     rows_ingested = stats.ingest_counts(raw).where(F.col("dataset_split").isNull()).first()["rows"]
     bounds = quality.limits_map(tables.sensor_limits(spark, data_dir))
     summary = quality.validation_suite(raw, bounds)[0].first()

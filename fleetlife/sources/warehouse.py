@@ -15,6 +15,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlife.config import READINGS_SCHEMA
+from fleetlife.session import warehouse_dir
+from fleetlife.sources import tables
+
 _VERSION = re.compile(r"^version_(\d{6,})$")
 _GENERATION = re.compile(r"^generation_(\d{6,})$")
 _BUCKET_DIR = re.compile(r"^([A-Za-z_][A-Za-z0-9_]*)=(-?\d+)$")
@@ -185,6 +189,13 @@ class Warehouse:
         return self.current_path(f"models/{version}")
 
 
+def current_readings(spark: SparkSession, data_dir: str,
+                     warehouse: Warehouse | None = None) -> DataFrame:
+    """The raw table as the latest load left it, or the delivered readings before the first load."""
+    loaded = (warehouse or Warehouse(spark, warehouse_dir(spark))).read("sensor_readings", READINGS_SCHEMA)
+    return tables.readings(spark, data_dir) if loaded is None else loaded
+
+
 def no_dictionary(columns) -> dict[str, str]:
     """Parquet writer options that skip dictionary encoding for the given columns.
 

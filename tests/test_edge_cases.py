@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.config import PARSED_SCHEMA
 from fleetlife.operators.runlog import parsed_notes
-from fleetlife.plans import ingest, quality, readings
+from fleetlife.plans import evaluation, ingest, models, quality, readings
 from fleetlife.session import scratch_dir
 from fleetlife.sources import staging, telemetry
 from fleetlife.sources.warehouse import Warehouse
@@ -83,3 +83,26 @@ def test_validation_keeps_each_check(spark, sf0001):
     wh = Warehouse(spark, scratch_dir(spark, "checks"))
     quality.validate_raw_readings(spark, sf0001, warehouse=wh)
     assert wh.read("validation_checks").count() == 55
+
+
+def test_later_jobs_read_what_was_loaded(spark, sf0001):
+    # Made-up lines of an engine that no table holds, in two datasets.
+    wh = Warehouse(spark, scratch_dir(spark, "loaded"))
+    lines = _lines(spark, ["7654321" + LINE[1:], "7654322" + LINE[1:]]).withColumn(
+        "source_file", F.when(F.col("line_no") == 0, "in/train_a.txt").otherwise("in/train_b.txt"))
+    assert ingest.load_lines(spark, sf0001, lines, wh, dataset="a").rows_ingested == 1
+    for table in (readings.build_feature_mart(spark, sf0001, warehouse=wh),
+                  readings.build_rul_labels(spark, sf0001, warehouse=wh)):
+        assert [r.engine_id for r in table.where("engine_id > 7654320").collect()] == [7654321]
+    before = quality.mart_tests(spark, sf0001).where("test = 'not_null'").count()
+    assert quality.mart_tests(spark, sf0001, wh).where("test = 'not_null'").count() == before
+
+
+def test_scoring_with_the_saved_baseline_replaces_its_rows(spark, sf0001):
+    wh = Warehouse(spark, scratch_dir(spark, "scored"))
+    evaluation.fit_baseline(spark, sf0001, wh)
+    for _ in range(2):
+        new = models.score_split(spark, sf0001, wh, "baseline_mean")
+    kept = wh.read("model_predictions").where("model_version = 'baseline_mean' and dataset_split = 'test'")
+    assert kept.count() == new.count() > 0 and kept.exceptAll(new).isEmpty()
+    assert wh.current_version("models/baseline_mean") == 1
