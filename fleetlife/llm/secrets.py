@@ -9,7 +9,6 @@ fit no pattern.  Patterns' spans always stay.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from dataclasses import dataclass
 
