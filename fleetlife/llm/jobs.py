@@ -71,9 +71,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents that share nine tenths of their three-word shingles."""
+    """Groups of documents that share nine tenths of their three-word shingles, and each one's links."""
     found = similar_documents(documents(spark, tables_dir), Likeness(width=3, percent=90))
-    return found.select("doc_id", "n_shingles", "component_id")
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ parts of very few n-grams, a set's rarest n-grams serve instead: similar sets
 share one of those.  The size from which sets count as large is the one where
 listing subsets begins to cost more than scanning.  Sets that share a subset,
 part or rare n-gram, directly or through others, form a neighbourhood; there,
-inverted lists from n-grams to sets are scanned to count exact overlaps.
+inverted lists from n-grams to sets are scanned to count exact overlaps, which
+gives every link.
 
 Copies of one set are joined by its digest before anything else, so a large
 group of copies costs as much as one document.  A large neighbourhood is split
@@ -155,40 +156,65 @@ def keys(grams: np.ndarray, likeness: Likeness, classes: list[tuple[int, int]],
     return np.concatenate(found)
 
 
-def scan(sets: list[np.ndarray], likeness: Likeness) -> list[tuple[int, int]]:
-    """Links that connect the sets as all their links do.
+def scan(sets: list[np.ndarray], likeness: Likeness, copies: np.ndarray,
+         side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Per set, the documents in all sets linked to it, and one set for all that are connected.
+
+    ``copies`` says how many documents have each set.  With ``side``, only
+    links between different sides count.
 
     The n-grams of one set after another are looked up in inverted lists, which
-    gives its overlap with every set.  Once all sets not yet looked up are
-    connected, further links can't change the components.
+    gives its overlap with every set.  An n-gram that more than half of the
+    sets hold has a list of the sets without it instead, so lists stay short
+    among near copies.
     """
-    sizes = np.array([len(s) for s in sets])
-    grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    token = np.unique(grams, return_inverse=True)[1]
-    order = np.argsort(token, kind="stable")
-    lists = owner[order]
-    ends = np.cumsum(np.bincount(token))
-    begins = ends - np.bincount(token)
-    starts = np.cumsum(sizes) - sizes
-    root, left = np.arange(len(sets)), np.ones(len(sets), bool)
-    links = []
-    while left.any():
-        waiting = np.flatnonzero(left)
-        names, counts = np.unique(root[waiting], return_counts=True)
-        if len(names) == 1:
-            break
-        x = waiting[np.flatnonzero(root[waiting] == names[np.argmin(counts)])[0]]
-        left[x] = False
-        mine = token[starts[x]:starts[x] + sizes[x]]
+    by_size = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in by_size])
+    copies = copies[by_size]
+    side = None if side is None else side[by_size]
+    n = len(sets)
+    owner = np.repeat(np.arange(n), sizes)
+    token = np.unique(np.concatenate([sets[i] for i in by_size]), return_inverse=True)[1]
+    held = np.bincount(token)
+    common = np.flatnonzero(2 * held > n)
+    place = np.full(len(held), -1)
+    place[common] = np.arange(len(common))
+    missing = np.ones((n, len(common)), bool)
+    inside = place[token] >= 0
+    missing[owner[inside], place[token[inside]]] = False
+    surplus = len(common) / 2 - missing.sum(axis=1)  # two sets' sum is what their common n-grams add
+    without, lacked = np.nonzero(missing)
+    rare = ~inside & (held[token] > 1)
+    owner = np.concatenate([owner[rare], without])
+    token = np.concatenate([token[rare], common[lacked]])
+    order = np.argsort(owner, kind="stable")
+    owner, token = owner[order], token[order]
+    starts = np.searchsorted(owner, np.arange(n + 1))
+    lists = owner[np.argsort(token, kind="stable")]
+    ends = np.cumsum(np.bincount(token, minlength=len(held)))
+    begins = ends - np.bincount(token, minlength=len(held))
+    last = np.searchsorted(sizes, sizes * 100 // likeness.percent, side="right")
+    partners, root = np.zeros(n, np.int64), np.arange(n)
+    for x in range(n):
+        mine = token[starts[x]:starts[x + 1]]
+        begins[mine] += 1  # lists are in the order of the sets, so later sets remain
         lengths = ends[mine] - begins[mine]
         at = np.repeat(begins[mine] - (np.cumsum(lengths) - lengths), lengths)
-        shared = np.bincount(lists[at + np.arange(len(at))], minlength=len(sets))
-        near = np.flatnonzero(likeness.linked(shared, sizes[x], sizes) & (root != root[x]))
-        for y in near:
-            if root[y] != root[x]:
-                links.append((int(x), int(y)))
-                root[root == root[y]] = root[x]
-    return links
+        later = slice(x + 1, last[x])
+        shared = np.bincount(lists[at + np.arange(len(at))], minlength=n)[later] + (surplus[x] + surplus[later])
+        linked = likeness.linked(shared, sizes[x], sizes[later])
+        if side is not None:
+            linked &= side[later] != side[x]
+        near = x + 1 + np.flatnonzero(linked)
+        if len(near):
+            partners[x] += copies[near].sum()
+            partners[near] += copies[x]
+            if (root[near] != root[x]).any():
+                joined = np.zeros(n, bool)
+                joined[root[near]] = joined[root[x]] = True
+                root[joined[root]] = root[x]
+    back = np.argsort(by_size)
+    return partners[back], by_size[root[back]]
 
 
 def digest(grams: np.ndarray) -> np.uint64:
@@ -202,7 +228,8 @@ def similar_documents(docs: DataFrame, likeness: Likeness = Likeness(),
     """Groups of documents that are connected by links between similar sets.
 
     Reads ``doc_id`` and ``text`` and returns one row per document: ``doc_id``,
-    ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable, then
+    ``n_shingles``, ``component_id``, the smallest ``doc_id`` reachable, and
+    ``n_links``, how many other documents have a similar or equal set, then
     ``row``, a hash of id and text, and ``group``, a number of the component
     (null for an empty set).
     Null and blank texts have an empty set and no links.  Rows that repeat a
@@ -222,21 +249,24 @@ def similar_documents(docs: DataFrame, likeness: Likeness = Likeness(),
         measure, "doc_id long, row long, n_shingles long, node long"), "sets")
     sets = saved(measured.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min("row").alias("row"),
-        F.max("n_shingles").alias("n_shingles")), "distinct-sets")
+        F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies")), "distinct-sets")
     sizes = {r["n_shingles"]: r["count"] for r in
              sets.where(F.col("n_shingles") <= 2 * MOST_LIGHT).groupBy("n_shingles").count().collect()}
     copies = measured.join(sets.select("node", F.col("row").alias("kept")), "node").where("row <> kept")
     single = texts.join(bounded_broadcast(copies.select("row").distinct()), "row", "left_anti")
     near = _neighbourhoods(single, likeness, light_limit(likeness, sizes))
-    links = _links(texts, sets.join(near, "node"), likeness, block_ngrams)
-    named = sets.join(components(links), "node", "left").select(
-        "node", "first_id", F.coalesce("root", "node").alias("root"))
+    links = saved(_links(texts, sets.join(near, "node"), likeness, block_ngrams), "partners")
+    partners = links.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
+    named = sets.join(components(links), "node", "left").join(partners, "node", "left").select(
+        "node", "first_id", F.coalesce("root", "node").alias("root"),
+        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = saved(named.join(smallest, "root").select(
-        "node", "component_id", F.col("root").alias("group")), "groups")
+        "node", "component_id", "n_links", F.col("root").alias("group")), "groups")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return measured.join(groups, "node", "left").select(
-        "doc_id", "n_shingles", own.alias("component_id"), "row", "group")
+        "doc_id", "n_shingles", own.alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "row", "group")
 
 
 def without_similar(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -310,18 +340,28 @@ def _neighbourhoods(texts: DataFrame, likeness: Likeness, light: int) -> DataFra
 
 
 def _links(texts: DataFrame, near: DataFrame, likeness: Likeness, block_ngrams: int) -> DataFrame:
-    """Links between the sets of each neighbourhood, found block by block."""
+    """Sets with links inside each neighbourhood, found block by block.
+
+    Each pair of blocks gives a row per set (``a``) that has links there: a set
+    that it is connected with (``b``), and in how many documents its
+    ``partners`` are.
+    """
     held = near.groupBy("root").agg(F.sum("n_shingles").alias("ngrams"))
     blocks = F.ceil(F.col("ngrams") / block_ngrams).cast("int")
     placed = near.join(held, "root").select(
-        "row", "root", "node", blocks.alias("blocks"), F.pmod(F.hash("node"), blocks).alias("block"))
+        "row", "root", "node", "copies", blocks.alias("blocks"), F.pmod(F.hash("node"), blocks).alias("block"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
-    members = texts.join(bounded_broadcast(placed), "row").select("root", F.explode(pairs).alias("pair"), "node", "text")
+    members = texts.join(bounded_broadcast(placed), "row").select(
+        "root", F.explode(pairs).alias("pair"), "block", "node", "copies", "text").select(
+        "root", "pair.*", "block", "node", "copies", "text")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        found = scan([likeness.ngrams(t) for t in group["text"]], likeness)
-        ends = group["node"].to_numpy()[np.array(found, np.int64).reshape(-1, 2)]
-        return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]})
-
-    return members.groupBy("root", "pair").applyInPandas(link, "a long, b long")
+        group = group.drop_duplicates("node")  # rows may repeat both id and text
+        node, across = group["node"].to_numpy(), group["low"].iloc[0] != group["high"].iloc[0]
+        partners, root = scan([likeness.ngrams(t) for t in group["text"]], likeness, group["copies"].to_numpy(),
+                              group["block"].to_numpy() if across else None)
+        found = partners > 0
+        return pd.DataFrame({"a": node[found], "b": node[root[found]], "partners": partners[found]})
+
+    return members.groupBy("root", "low", "high").applyInPandas(link, "a long, b long, partners long")

@@ -46,16 +46,28 @@ def test_groups_equal_those_of_all_pairs(spark, likeness, block):
         width = min(likeness.width, len(words))
         return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if words else set()
 
-    sets, root = [shingles(t) for t in texts], list(range(len(texts)))
+    sets, root, links = [shingles(t) for t in texts], list(range(len(texts))), [0] * len(texts)
     for i in range(len(texts)):
         for j in range(i):
             shared = len(sets[i] & sets[j])
             if shared and 100 * shared >= likeness.percent * len(sets[i] | sets[j]):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
+                links[i] += 1
+                links[j] += 1
     found = similar_documents(documents(spark, texts), likeness, block).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {
-        i: (len(s), root[i]) for i, s in enumerate(sets)}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == {
+        i: (len(s), root[i], links[i]) for i, s in enumerate(sets)}
+
+
+@pytest.mark.parametrize("block", [2_000_000, 300])
+def test_every_link_of_a_group_counts(spark, block):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words, f"end{i}"]) for i in range(9)]
+    docs = documents(spark, [*texts, texts[0], "alone", None])
+    docs = docs.unionByName(docs.where("doc_id = 1"))
+    found = {r.doc_id: r.n_links for r in similar_documents(docs, Likeness(3, 90), block).collect()}
+    assert found == {**dict.fromkeys(range(10), 10), 10: 0, 11: 0}
 
 
 def test_one_of_each_group_stays(spark):
