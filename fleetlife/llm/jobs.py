@@ -36,7 +36,7 @@ def labelled(spark: SparkSession, tables_dir: str, label: str, folds: int, held:
     labels = labels.where(fold(F.col("doc_id"), folds) != held).groupBy("doc_id").agg(
         F.max(label).alias(label))
     texts = documents(spark, tables_dir).select("doc_id", "text")
-    return texts.join(bounded_broadcast(labels), "doc_id").select("text", label)
+    return texts.join(bounded_broadcast(labels), "doc_id").select("doc_id", "text", label)
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.text import blocks, bounded_sample, segment_sum, utf8
+from fleetlife.llm.text import blocks, bounded_sample, document_key, segment_sum, utf8
 
 #: Most labelled documents of each class that training reads.
 TRAINING_DOCUMENTS = 2500
@@ -133,7 +133,7 @@ def fit_quality(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Qua
     sizes = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
     texts, good, weight = [], [], []
     for k, n in sorted(sizes.items()):
-        drawn = bounded_sample(rows.where(F.col("quality") == k), F.col("text"), documents, n, "quality")
+        drawn = bounded_sample(rows.where(F.col("quality") == k), document_key(rows), documents, n, "quality")
         found = drawn.select(utf8(F.coalesce("text", F.lit(""))).alias("t")).toArrow()["t"].to_pylist()
         texts += sorted(found)
         good += [k] * len(found)

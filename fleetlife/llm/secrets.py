@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.text import blocks, bounded_sample, utf8
+from fleetlife.llm.text import blocks, bounded_sample, document_key, utf8
 
 #: Name, pattern, and the group and length that a match needs to count.
 PATTERNS = (
@@ -229,8 +229,8 @@ def _marginals(score: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def fit_secrets(docs: DataFrame, texts: int = TRAINING_TEXTS) -> SecretTagger:
     """Train on a bounded sample of the column ``text``."""
-    rows = docs.where("length(text) > 0").select("text")
-    drawn = bounded_sample(rows, F.col("text"), texts, rows.count(), "secrets")
+    rows = docs.where("length(text) > 0")
+    drawn = bounded_sample(rows, document_key(rows), texts, rows.count(), "secrets")
     return train(sorted(drawn.select(utf8(F.col("text")).alias("t")).toArrow()["t"].to_pylist()))
 
 

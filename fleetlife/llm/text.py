@@ -72,6 +72,11 @@ def utf8(text: Column) -> Column:
     return text.cast("binary")
 
 
+def document_key(docs: DataFrame) -> Column:
+    """What a document is drawn by: copies of a text count by themselves if they have a ``doc_id``."""
+    return F.struct(*[c for c in ("doc_id", "text") if c in docs.columns])
+
+
 def bounded_sample(df: DataFrame, key: Column, rows: int, total: int, seed: str) -> DataFrame:
     """About ``rows`` of ``total`` rows, the same ones on every run."""
     share = min(1.0, rows / max(total, 1))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.text import LETTERS, blocks, bounded_sample, mix, segment_sum, utf8
+from fleetlife.llm.text import LETTERS, blocks, bounded_sample, document_key, mix, segment_sum, utf8
 
 #: Most labelled documents of each class that training reads.
 TRAINING_DOCUMENTS = 1500
@@ -193,7 +193,7 @@ def fit_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> To
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     texts, toxic, weight = [], [], []
     for k, n in sorted(sizes.items()):
-        drawn = bounded_sample(rows.where(F.col("toxic") == k), F.col("text"), documents, n, "toxicity")
+        drawn = bounded_sample(rows.where(F.col("toxic") == k), document_key(rows), documents, n, "toxicity")
         found = drawn.select(utf8(F.coalesce("text", F.lit(""))).alias("t")).toArrow()["t"].to_pylist()
         texts += sorted(found)
         toxic += [k] * len(found)
