@@ -4,84 +4,85 @@ A fingerprint is an invertible Bloom lookup table: each paragraph's digest is
 added to three of its cells, which hold a count, the XOR of the digests and a
 checksum.  Subtracting two fingerprints cancels what the versions share.  A cell
 left with one digest reveals it; taking that out of its other cells reveals
-more, until all differing paragraphs are known.  Where too many differ, the
-paragraphs are dealt to several tables by their digest, and to more the next
-time, until every table can be read.
+more, until all differing paragraphs are known.  Long versions are dealt to
+several tables by their digests, and a table that can't be read to several
+more, until every one can be read.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.llm.text import saved
-from fleetlife.operators.sizing import bounded_broadcast
 
 #: Cells in each of the three parts of a table; a digest has one cell in each.
 PART, PARTS = 8, 3
 #: Rounds of revealing digests before a table counts as unreadable.
 ROUNDS = 8
-#: Differing paragraphs that a table should hold at most on average.
-FILL = 5
-#: Documents that are put in order in one task.
-ORDERED_ROWS = 20_000
+#: Paragraphs per table on average, in both versions.
+FILL = 8
+#: Times that the paragraphs of an unreadable table are dealt to this many others within a row.
+TURNS, RETRY_TABLES = 3, 4
+#: Paragraphs of both versions up to which they are compared within a row.
+IN_ROW = 2000
 
 
 def digests(text: Column) -> Column:
-    """Distinct digests of the paragraphs, which are the lines that aren't blank."""
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(line)) > 0)
+    """Distinct digests of the paragraphs, which are the lines that aren't blank; null has none."""
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.length(F.trim(line)) > 0)
     return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
 
 
-def _cell(digest: Column, cell: Column) -> Column:
-    """Whether a digest belongs to a cell, counted over all parts."""
-    part = F.floor(cell / PART).cast("int")
-    own = F.when(part == 0, digest).when(part == 1, F.shiftright(digest, 20)).otherwise(
-        F.shiftright(digest, 40))
-    return F.pmod(own, F.lit(PART)) == cell % PART
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out only once."""
+    return F.transform(F.array(value), use)[0]
+
 
+def _entry(digest: Column, turn: int, n: Column) -> Column:
+    """What a digest adds to cells, and which cells, as bits.  Each turn goes by other bits of the digest."""
+    own = [F.pmod(F.shiftright(digest, 3 * turn + 20 * part), F.lit(PART)).cast("int") for part in range(PARTS)]
+    cells = [F.call_function("shiftleft", F.lit(1 << PART * part), at) for part, at in enumerate(own)]
+    return F.struct(n.alias("n"), digest.alias("key"), F.hash(digest).alias("check"),
+                    (cells[0] + cells[1] + cells[2]).alias("cells"))
 
-def _check(digest: Column) -> Column:
-    return F.hash(digest)
 
+def _change(cells: Column, entries: Column) -> Column:
+    """The cells after adding entries; ``n`` is negative to take them out."""
+    return F.transform(cells, lambda cell, i: F.aggregate(
+        F.filter(entries, lambda e: F.getbit(e.cells, i) == 1), cell, lambda s, e: F.struct(
+            (s.n + e.n).alias("n"), s.key.bitwiseXOR(e.key).alias("key"),
+            s["check"].bitwiseXOR(e["check"]).alias("check"))))
 
-def table(paragraphs: Column) -> Column:
+
+def table(paragraphs: Column, turn: int = 0) -> Column:
     """The lookup table of an array of distinct digests."""
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).alias("check"))
-    return F.transform(F.sequence(F.lit(0), F.lit(PART * PARTS - 1)), lambda cell: F.aggregate(
-        F.filter(paragraphs, lambda d: _cell(d, cell)), empty, lambda s, d: F.struct(
-            (s.n + 1).alias("n"), s.key.bitwiseXOR(d).alias("key"),
-            s["check"].bitwiseXOR(_check(d)).alias("check"))))
+    return _with(F.transform(paragraphs, lambda d: _entry(d, turn, F.lit(1))),
+                 lambda entries: _change(F.array_repeat(empty, PART * PARTS), entries))
 
 
-def differing(one: Column, other: Column) -> Column:
+def differing(one: Column, other: Column, turn: int = 0) -> Column:
     """How many digests are in only one of two tables; null if they can't all be revealed."""
     left = F.zip_with(one, other, lambda a, b: F.struct(
         (a.n - b.n).alias("n"), a.key.bitwiseXOR(b.key).alias("key"),
         a["check"].bitwiseXOR(b["check"]).alias("check")))
 
     def single(cells: Column) -> Column:
-        alone = F.filter(cells, lambda c: (F.abs(c.n) == 1) & (_check(c.key) == c["check"]))
-        return F.array_distinct(F.transform(alone, lambda c: F.struct(c.n.alias("n"), c.key.alias("key"))))
-
-    def without(cells: Column, known: Column) -> Column:
-        return F.transform(cells, lambda c, i: F.aggregate(
-            F.filter(known, lambda k: _cell(k.key, i)), c, lambda s, k: F.struct(
-                (s.n - k.n).alias("n"), s.key.bitwiseXOR(k.key).alias("key"),
-                s["check"].bitwiseXOR(_check(k.key)).alias("check"))))
+        alone = F.filter(cells, lambda c: (F.abs(c.n) == 1) & (F.hash(c.key) == c["check"]))
+        return F.array_distinct(F.transform(alone, lambda c: _entry(c.key, turn, -c.n)))
 
     # each round reveals digests in one step and takes them out in the next
-    nothing = F.array().cast("array<struct<n:int, key:bigint>>")
-    state = F.struct(left.alias("cells"), nothing.alias("known"), F.lit(0).alias("found"))
-    end = F.aggregate(
-        F.sequence(F.lit(1), F.lit(2 * ROUNDS)), state, lambda s, step: F.when(
-            step % 2 == 1, F.struct(s.cells.alias("cells"), single(s.cells).alias("known"),
-                                    s.found.alias("found"))).when(
-            F.size(s.known) > 0, F.struct(without(s.cells, s.known).alias("cells"), s.known.alias("known"),
-                                          (s.found + F.size(s.known)).alias("found"))).otherwise(s),
+    state = _with(left, lambda cells: F.struct(
+        cells.alias("cells"), single(cells).alias("known"), F.lit(0).alias("found")))
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(2 * ROUNDS)), state, lambda s, step: F.when(F.size(s.known) == 0, s).when(
+            step % 2 == 1, F.struct(_change(s.cells, s.known).alias("cells"), s.known.alias("known"),
+                                    (s.found + F.size(s.known)).alias("found"))).otherwise(
+            F.struct(s.cells.alias("cells"), single(s.cells).alias("known"), s.found.alias("found"))),
         lambda s: F.when(F.forall(s.cells, lambda c: (c.n == 0) & (c.key == 0) & (c["check"] == 0)), s.found))
-    return end
 
 
 def spelled(cells: Column) -> Column:
@@ -90,95 +91,78 @@ def spelled(cells: Column) -> Column:
         ".", c.n, F.when(c.n > 0, F.hex(c.key)), F.when(c.n > 0, F.hex(c["check"])))), " ")
 
 
+def _dealt(one: Column, other: Column, tables: Column, turn: int) -> Column:
+    """Digests in only one of two arrays, from tables that these are dealt to; null if one can't be read."""
+    def part(i: Column) -> Column:
+        def own(d: Column) -> Column:
+            return F.pmod(F.hash(d, F.lit(turn)), tables) == i
+
+        return _with(F.struct(F.filter(one, own).alias("a"), F.filter(other, own).alias("b")), read)
+
+    def read(both: Column) -> Column:
+        told = differing(table(both.a, turn), table(both.b, turn), turn)
+        if turn == TURNS:
+            return told
+        return F.coalesce(told, _dealt(both.a, both.b, F.lit(RETRY_TABLES), turn + 1))
+
+    return F.aggregate(F.transform(F.sequence(F.lit(0), tables - 1), part), F.lit(0), lambda s, x: s + x)
+
+
+def unshared(one: Column, other: Column) -> Column:
+    """How many digests are in only one of two arrays; null if too many to be compared within a row."""
+    size = F.size(one) + F.size(other)
+    tables = F.greatest(F.lit(1), F.ceil(size / FILL).cast("int"))
+    return F.when(size <= IN_ROW, _dealt(one, other, tables, 0))
+
+
 def _likeness(differ: Column, one: Column, other: Column) -> Column:
     """Shared paragraphs as a share of all, from the number that differ."""
     both = F.size(one) + F.size(other)
     return F.when(both == 0, 1.0).otherwise((both - differ) / (both + differ))
 
 
-def compare(pairs: DataFrame, one: str, other: str, column: str) -> DataFrame:
-    """Add the likeness (0 to 1) of the paragraphs in two columns of digests.
+def compare(versions: DataFrame, **pairs: tuple[str, str]) -> DataFrame:
+    """Add the likeness (0 to 1) of the paragraphs in two columns of digests, for each named pair.
 
-    Two texts without paragraphs are alike.  Pairs whose tables can't be read
-    are dealt to more and more tables until all can.
+    Two texts without paragraphs are alike.  All pairs are compared in one pass;
+    only versions with very many paragraphs are spread over several tasks.
+    """
+    first = saved(versions.select("*", *[
+        _likeness(unshared(F.col(a), F.col(b)), F.col(a), F.col(b)).alias(name)
+        for name, (a, b) in pairs.items()]), "compared")
+    for name, (a, b) in pairs.items():
+        keys = [F.xxhash64(a, b).alias("pair"), F.xxhash64(b, a).alias("check")]
+        hard = first.where(F.col(name).isNull()).select(F.col(a).alias("a"), F.col(b).alias("b"), *keys)
+        if hard.isEmpty():
+            continue
+        told = _spread(hard.dropDuplicates(["pair", "check"]))
+        first = first.select("*", *keys).join(told, ["pair", "check"], "left").withColumn(
+            name, F.coalesce(name, _likeness(F.col("differ"), F.col(a), F.col(b)))).drop("pair", "check", "differ")
+    return first
+
+
+def _spread(hard: DataFrame) -> DataFrame:
+    """Digests that differ between long versions, which are cut into parts that fit a row.
+
+    Parts with a table that can't be read are cut again.
     """
-    a, b = F.col(one), F.col(other)
-    first = pairs.withColumn("differ", differing(table(a), table(b)))
-    first = saved(first.withColumn(column, _likeness(F.col("differ"), a, b)).drop("differ"), "compared")
-    hard = first.where(F.col(column).isNull()).select(
-        a.alias("a"), b.alias("b"), F.xxhash64(a, b).alias("pair"),
-        F.xxhash64(b, a).alias("check")).dropDuplicates(["pair", "check"])
-    done = None
-    spread = 1
+    told, seed = None, TURNS
     while not hard.isEmpty():
-        tables = F.ceil((F.size("a") + F.size("b")) * spread / FILL)
-        dealt = hard.select("pair", "check", tables.alias("tables"), F.explode(F.concat(
+        seed += 1
+        parts = F.ceil((F.size("a") + F.size("b")) * 4 / IN_ROW) + 1
+        each = hard.select("pair", "check", parts.alias("parts"), F.explode(F.concat(
             F.transform("a", lambda d: F.struct(F.lit(True).alias("old"), d.alias("d"))),
             F.transform("b", lambda d: F.struct(F.lit(False).alias("old"), d.alias("d"))))).alias("x"))
-        dealt = dealt.groupBy("pair", "check", F.pmod(F.xxhash64("x.d", F.lit(spread)), "tables").alias("t")).agg(
+        each = each.groupBy("pair", "check", F.pmod(F.xxhash64("x.d", F.lit(seed)), "parts").alias("part")).agg(
             F.collect_list(F.when(F.col("x.old"), F.col("x.d"))).alias("a"),
             F.collect_list(F.when(~F.col("x.old"), F.col("x.d"))).alias("b"))
-        read = dealt.select("pair", "check", differing(table(F.col("a")), table(F.col("b"))).alias("differ"))
-        told = saved(read.groupBy("pair", "check").agg(
-            F.sum("differ").alias("differ"), F.count_if(F.col("differ").isNull()).alias("unread")), "tables")
-        complete = told.where("unread = 0").select("pair", "check", "differ")
-        done = complete if done is None else done.unionByName(complete)
-        hard = hard.join(told.where("unread > 0").select("pair", "check"), ["pair", "check"], "left_semi")
-        spread *= 2
-    if done is None:
-        return first
-    keyed = first.withColumn("pair", F.xxhash64(a, b)).withColumn("check", F.xxhash64(b, a))
-    return keyed.join(done, ["pair", "check"], "left").withColumn(
-        column, F.coalesce(column, _likeness(F.col("differ"), a, b))).drop("pair", "check", "differ")
-
-
-def with_next(docs: DataFrame, columns: list[str], rows: int = ORDERED_ROWS) -> DataFrame:
-    """Each document with the ``columns`` of the next one by descending ``doc_id``, as ``next``.
-
-    The last is followed by the first.  Null ids come last, and equal ids are in
-    the order of their texts.  Documents are dealt to ranges of ids, and each
-    range also gets the first document of the range that follows.
-    """
-    spark = docs.sparkSession
-    total = docs.count()
-    count = max(1, -(-total // rows))
-    cuts = docs.select(F.percentile_approx("doc_id", [i / count for i in range(1, count)] or [0.5], 10_000)
-                       ).first()[0] or []
-    inner = sorted({float(c) for c in cuts}) or [0.0]
-    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
-    ranged = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="place", outputCol="range",
-                        ).transform(docs.withColumn("place", place)).drop("place")
-    tops = ranged.groupBy("range").agg(F.max("doc_id").alias("top")).orderBy(F.desc("range")).collect()
-    if not tops:
-        return docs.withColumn("next", F.struct(*columns))
-    following = spark.createDataFrame(
-        [(t["range"], t["top"], tops[i - 1]["range"]) for i, t in enumerate(tops)],
-        "range_of double, top_id long, guest_in double")
-    first = (ranged.range == F.col("range_of")) & ranged.doc_id.eqNullSafe(F.col("top_id"))
-    guests = ranged.join(bounded_broadcast(following), first).drop("range", "range_of", "top_id"
-                                                                   ).withColumnRenamed("guest_in", "range")
-    both = ranged.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
-    order = Window.partitionBy("range").orderBy("guest", F.desc_nulls_last("doc_id"), "text")
-    return both.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("not guest").drop(
-        "guest", "range")
-
-
-def fingerprint_report(docs: DataFrame) -> DataFrame:
-    """Fingerprints of each document and of an edited version, and how alike they are.
-
-    In the edited version, the second half of the text gives way to as much of
-    the next document's beginning.  A null text is empty.
-    """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), digests(text).alias("own"))
-    rows = with_next(rows, ["text", "own"])
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
-                      F.substring("next.text", F.lit(1), half))
-    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "own",
-                       F.col("next.own").alias("following"), edited.alias("edited"))
-    rows = saved(rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own",
-                             "following", digests(F.col("edited")).alias("changed")), "paragraphs")
-    rows = compare(compare(rows, "own", "changed", "near_edited"), "own", "following", "near_next")
-    return rows.select("doc_id", "n_chars", "edited_sha256", spelled(table(F.col("own"))).alias("fingerprint"),
-                       spelled(table(F.col("changed"))).alias("edited_fingerprint"), "near_edited", "near_next")
+        read = saved(each.withColumn("differ", unshared(F.col("a"), F.col("b"))), "parts")
+        known = read.where("differ IS NOT NULL").select("pair", "check", "differ")
+        told = known if told is None else told.unionByName(known)
+        hard = read.where("differ IS NULL").select("pair", "check", "a", "b")
+    return told.groupBy("pair", "check").agg(F.sum("differ").alias("differ"))
+
+
+def fingerprint(paragraphs: Column) -> Column:
+    """The fingerprint of an array of digests as text; equal for equal sets of paragraphs."""
+    return spelled(table(paragraphs))

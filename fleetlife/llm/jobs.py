@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlife.llm.collocations import collocations
 from fleetlife.llm.contamination import contamination_report
-from fleetlife.llm.fingerprints import fingerprint_report
 from fleetlife.llm.language import fit_languages, language
 from fleetlife.llm.licenses import license_report
 from fleetlife.llm.mixture import mixture_report
@@ -14,9 +16,11 @@ from fleetlife.llm.quality import fit_quality, quality
 from fleetlife.llm.secrets import secret_report
 from fleetlife.llm.similarity import Likeness, similar_documents
 from fleetlife.llm.text import fold
+from fleetlife.llm.tokens import read_tokens, write_tokens
 from fleetlife.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 from fleetlife.llm.urls import judge_urls
 from fleetlife.operators.sizing import bounded_broadcast
+from fleetlife.session import scratch_dir
 
 #: Documents of this fold are never learned from.
 LANGUAGE_FOLDS, LANGUAGE_HELD = 4, 2
@@ -100,6 +104,17 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"))
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version."""
-    return fingerprint_report(documents(spark, tables_dir))
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of two to four words that belong together, per language."""
+    return collocations(documents(spark, tables_dir))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the files they were written to.
+
+    The vocabulary drops white space.  Id 2 ends each document.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = scratch_dir(spark, "tokens")
+    write_tokens(documents(spark, tables_dir), path, folder, end=2, words_apart=True)
+    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -52,6 +52,13 @@ def segment_sum(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(total[np.concatenate([[0], ends])], axis=0)
 
 
+def spread(begins: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of each segment, one after another, and the segment each is from."""
+    lengths = ends - begins
+    member = np.repeat(np.arange(len(begins)), lengths)
+    return values[np.arange(len(member)) + (begins - np.cumsum(lengths) + lengths)[member]], member
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document, from the CRC of its id as text."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))

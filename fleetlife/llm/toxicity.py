@@ -11,14 +11,16 @@ however long it is.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.text import LETTERS, blocks, bounded_sample, document_key, mix, segment_sum, utf8
+from fleetlife.llm.text import LETTERS, blocks, bounded_sample, document_key, mix, segment_sum, spread, utf8
 
 #: Most labelled documents of each class that training reads.
 TRAINING_DOCUMENTS = 3000
@@ -71,16 +73,17 @@ class Passages:
 
     @classmethod
     def of(cls, texts: list[bytes]) -> Passages:
-        split = [t.translate(LETTERS).split() for t in texts]
-        sizes = np.array([len(s) for s in split], np.int64)
-        codes, vocabulary = pd.factorize(np.array([w for s in split for w in s], dtype=object))
+        # one text at a time, so that only different words are held as Python objects
+        known: dict[bytes, int] = defaultdict(count().__next__)
+        coded = [np.fromiter(map(known.__getitem__, t.translate(LETTERS).split()), np.int32) for t in texts]
+        sizes = np.array([len(c) for c in coded], np.int64)
         step = PASSAGE_WORDS // 2
-        count = np.where(sizes > 0, np.maximum(1, -(-(sizes - step) // step)), 0)
-        document = np.repeat(np.arange(len(texts)), count)
-        at = np.arange(len(document)) - np.repeat(np.cumsum(count) - count, count)
+        held = np.where(sizes > 0, np.maximum(1, -(-(sizes - step) // step)), 0)
+        document = np.repeat(np.arange(len(texts)), held)
+        at = np.arange(len(document)) - np.repeat(np.cumsum(held) - held, held)
         offset = (np.cumsum(sizes) - sizes)[document]
         begins = offset + at * step
-        return cls(np.asarray(vocabulary, dtype=object), codes, begins,
+        return cls(np.array(list(known), dtype=object), np.concatenate([*coded, np.zeros(0, np.int32)]), begins,
                    np.minimum(begins + PASSAGE_WORDS, offset + sizes[document]), document)
 
 
@@ -92,11 +95,15 @@ class ToxicityModel:
     scale: float
     offset: float
 
+    def words(self, words: np.ndarray) -> np.ndarray:
+        buckets, ends = subwords(words)
+        return segment_sum(self.weights[buckets], ends) / np.diff(ends, prepend=0)
+
     def passages(self, p: Passages) -> np.ndarray:
         if not len(p.vocabulary):
             return np.zeros(0)
-        buckets, ends = subwords(p.vocabulary)
-        word = segment_sum(self.weights[buckets], ends) / np.diff(ends, prepend=0)
+        word = np.concatenate([self.words(p.vocabulary[i:i + WORDS_AT_ONCE])
+                               for i in range(0, len(p.vocabulary), WORDS_AT_ONCE)])
         total = np.concatenate([[0.0], np.cumsum(word[p.words])])
         return (total[p.ends] - total[p.begins]) / np.maximum(p.ends - p.begins, 4)
 
@@ -137,9 +144,9 @@ def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray | None = Non
         use = np.concatenate([rng.permutation(clean)[:ROUND_PASSAGES],
                               rng.permutation(suspect)[:ROUND_PASSAGES]])
         for batch in np.array_split(rng.permutation(use), max(ROUND_STEPS, len(use) // 2048)):
-            words, member = _spread(p.begins[batch], p.ends[batch], p.words)
+            words, member = spread(p.begins[batch], p.ends[batch], p.words)
             own, inverse = np.unique(words, return_inverse=True)
-            rows, word = _spread(begins[own], ends[own], buckets)
+            rows, word = spread(begins[own], ends[own], buckets)
             count = (ends - begins)[own]
             size = np.maximum(np.bincount(member, minlength=len(batch)), 4)
             mean = segment_sum(vectors[rows], np.cumsum(count)) / count[:, None]
@@ -163,13 +170,6 @@ def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray | None = Non
     return _calibrated(model, most[told], toxic[told], weight[told])
 
 
-def _spread(begins: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of each segment, one after another, and the segment each is from."""
-    lengths = ends - begins
-    member = np.repeat(np.arange(len(begins)), lengths)
-    return values[np.arange(len(member)) + (begins - np.cumsum(lengths) + lengths)[member]], member
-
-
 def _calibrated(model: ToxicityModel, most: np.ndarray, toxic: np.ndarray,
                 weight: np.ndarray) -> ToxicityModel:
     """Scale scores so that half marks the threshold with the fewest errors."""

@@ -8,8 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlife.llm import fingerprints
 from fleetlife.llm.contamination import contamination_report, mark_contamination
-from fleetlife.llm.fingerprints import fingerprint_report
 from fleetlife.llm.licenses import find_licenses, license_report
 from fleetlife.llm.mixture import mixed, mixture_report, targets
 from fleetlife.llm.similarity import Likeness, similar_documents, without_similar
@@ -122,24 +122,23 @@ def test_licences_by_name_and_notice(spark):
     assert license_report(docs.where("false")).isEmpty()
 
 
-def test_fingerprints_tell_the_share_of_equal_paragraphs(spark):
+@pytest.mark.parametrize("in_row", [2000, 40])
+def test_fingerprints_tell_the_share_of_equal_paragraphs(spark, monkeypatch, in_row):
+    monkeypatch.setattr(fingerprints, "IN_ROW", in_row)
     rng = random.Random(3)
     lines = [f"line {i}" for i in range(300)]
     texts = ["\n".join(rng.choices(lines, k=k)) for k in (1, 3, 8, 20, 60, 250)] + [None, "", "\n \n"]
-    texts.append(texts[3])
-    rows = {r.doc_id: r for r in fingerprint_report(documents(spark, texts)).collect()}
-
-    def alike(one, other):
-        a, b = ({x for x in t.split("\n") if x.strip(" ")} for t in (one, other))
-        return len(a & b) / len(a | b) if a | b else 1.0
-
-    for i, text in enumerate(texts):
-        own, following = text or "", texts[i - 1] or ""
-        half = len(own) // 2
-        assert rows[i].near_next == pytest.approx(alike(own, following))
-        assert rows[i].near_edited == pytest.approx(alike(own, own[:len(own) - half] + following[:half]))
-    assert rows[3].fingerprint == rows[9].fingerprint
-    assert fingerprint_report(documents(spark, texts).where("false")).isEmpty()
+    pairs = [(a, b) for a in texts for b in (texts[5], texts[2], a, None)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "doc_id long, pair string, check string")
+    found = fingerprints.compare(rows.select(
+        "doc_id", fingerprints.digests(F.col("pair")).alias("one"), fingerprints.digests(F.col("check")).alias("two")),
+        alike=("one", "two"), turned=("two", "one"))
+    found = found.withColumn("same", fingerprints.fingerprint(F.col("one")) == fingerprints.fingerprint(F.col("two")))
+    for row in found.collect():
+        a, b = ({x for x in (t or "").split("\n") if x.strip(" ")} for t in pairs[row.doc_id])
+        assert row.alike == row.turned == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+        assert row.same == (a == b)
+    assert fingerprints.compare(found.drop("alike", "turned").where("false"), alike=("one", "two")).isEmpty()
 
 
 def test_what_a_source_cannot_give_goes_to_the_others():
