@@ -69,6 +69,9 @@ READINGS_SCHEMA = T.StructType(
     )
 )
 
+# Readings of several datasets, which use the same engine numbers.
+DATASET_READINGS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType(), True), *READINGS_SCHEMA])
+
 LINES_SCHEMA = T.StructType(
     _fields(
         ("source_file", T.StringType()),
@@ -123,6 +126,11 @@ RUN_LOG_SCHEMA = T.StructType(
     )
 )
 
+# Like the predictions, with the run that made each of them.
+RUN_SCORES_SCHEMA = T.StructType(
+    [PREDICTIONS_SCHEMA["id"], T.StructField("run_id", T.LongType(), True), *PREDICTIONS_SCHEMA.fields[1:]]
+)
+
 LIMITS_SCHEMA = T.StructType(
     _fields(
         ("sensor", T.StringType()),
@@ -153,5 +161,6 @@ TABLE_SCHEMAS = {
     "rul_truth": TRUTH_SCHEMA,
     "model_predictions": PREDICTIONS_SCHEMA,
     "run_log": RUN_LOG_SCHEMA,
+    "run_scores": RUN_SCORES_SCHEMA,
     "sensor_limits": LIMITS_SCHEMA,
 }

@@ -108,3 +108,20 @@ def feature_mart(raw: DataFrame, at=None, sensors: Sequence[str] = INFORMATIVE_S
     feats = rolling_features(raw, sensors, windows, **kw)
     return feats.select(*GRAIN, *feature_names(sensors, windows),
                         audit_ts(at).alias("created_at"))
+
+
+def outdated_inputs(readings: DataFrame, scores: DataFrame, windows: Sequence[int] = FEATURE_WINDOWS,
+                    **kw) -> DataFrame:
+    """Scores whose features rest on readings loaded after ``prediction_ts``.
+
+    Adds ``inputs_at``, the latest load time among a score's readings, and
+    ``late_inputs``, how many of them came too late.  Scores without a reading are
+    left out.  The load times of a frame are few, so each row carries them.
+    """
+    back = max(windows) - 1
+    frames = series_frames(readings, lambda w: [
+        F.collect_list("ingested_at").over(w.rowsBetween(-back, 0)).alias("_times")], lookback=back, **kw)
+    late = F.size(F.filter("_times", lambda t: t > F.col("prediction_ts"))).cast("long")
+    return scores.join(frames, list(GRAIN)).select(
+        "id", *GRAIN, "model_version", "pred_rul", "prediction_ts", F.array_max("_times").alias("inputs_at"),
+        late.alias("late_inputs")).where(F.col("late_inputs") > 0)

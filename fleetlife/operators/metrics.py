@@ -8,7 +8,7 @@ reading and model with the offset-corrected true remaining life.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.config import BASELINE_VERSION, BOOSTED_VERSION, GRAIN, PREDICTION_KEY
@@ -85,6 +85,21 @@ def error_by_rul_band(errors: DataFrame, band: int = 25) -> DataFrame:
         F.avg("error").alias("mean_error"))
 
 
+def drift_by_run(errors: DataFrame, runs: DataFrame) -> DataFrame:
+    """Error and bias of each model per logged run, and the change since the run before that scored it.
+
+    Runs that didn't score a model are skipped, so a model's changes add up to its
+    last value minus its first.
+    """
+    scored = errors.groupBy("run_id", "model_version").agg(
+        F.count("*").alias("scores"), F.avg(F.abs("error")).alias("mae"), F.avg("error").alias("bias"))
+    before = Window.partitionBy("model_version").orderBy("run_id")
+    return scored.join(runs.select("run_id", "start_ts"), "run_id").select(
+        "run_id", "model_version", "start_ts", "scores", "mae", "bias",
+        F.lag("run_id").over(before).alias("prev_run_id"),
+        *[(F.col(c) - F.lag(c).over(before)).alias(f"{c}_change") for c in ("mae", "bias")])
+
+
 def approx_error_quantiles(errors: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of |error| per model (bounded sketch per group)."""
     q = F.percentile_approx(F.abs("error"), F.array(F.lit(0.5), F.lit(0.9)), accuracy)

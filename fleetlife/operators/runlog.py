@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.config import RUN_LOG_SCHEMA
+from fleetlife.config import GRAIN, RUN_LOG_SCHEMA
+from fleetlife.operators.asof import last_before
 
 FAILURE_PREFIX = "Task failed: "
 RUN_COLUMNS = RUN_LOG_SCHEMA.fieldNames()
@@ -142,3 +143,25 @@ def ordered_runs(runs: DataFrame, value: str, *extra: str) -> DataFrame:
     return (runs.where(F.col(value).isNotNull()).select("run_id", *extra, value)
             .orderBy("run_id"))
 
+
+def load_audit(runs: DataFrame, readings: DataFrame) -> DataFrame:
+    """Keys and corrections that each run brought into the raw table, beside the count it logged.
+
+    Versions are counted per load time before they meet the runs, so a load that
+    brought a large share of all rows is a single row by then.  A row without run
+    holds what was loaded before the first one, if anything was.
+    """
+    versions = readings.select(*GRAIN, "ingested_at").distinct().groupBy("ingested_at").agg(
+        F.count("*").alias("versions"), F.lit(0).cast("long").alias("new_keys"))
+    added = readings.groupBy(*GRAIN).agg(F.min("ingested_at").alias("ingested_at")).groupBy("ingested_at").agg(
+        F.lit(0).cast("long").alias("versions"), F.count("*").alias("new_keys"))
+    loads = versions.unionByName(added).groupBy("ingested_at").agg(
+        F.sum("versions").alias("versions"), F.sum("new_keys").alias("new_keys"))
+    found = last_before(loads, "ingested_at", runs, "start_ts", "run_id").groupBy("run_id").agg(
+        F.sum("new_keys").alias("new_keys"), (F.sum("versions") - F.sum("new_keys")).alias("corrections"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("new_keys", "corrections")]
+    logged = runs.select("run_id", "start_ts", "rows_ingested").join(found, "run_id", "left")
+    before = found.where(F.col("run_id").isNull()).select(
+        "run_id", F.lit(None).cast("timestamp").alias("start_ts"), F.lit(None).cast("int").alias("rows_ingested"),
+        *counts)
+    return logged.select("run_id", "start_ts", "rows_ingested", *counts).unionByName(before)

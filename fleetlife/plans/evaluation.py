@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.config import BASELINE_VERSION, BOOSTED_VERSION, GRAIN, RUL_CAP, SERIES_KEYS
-from fleetlife.operators import labels, metrics
-from fleetlife.operators.dedupe import latest_predictions, latest_readings
+from fleetlife.config import (BASELINE_VERSION, BOOSTED_VERSION, GRAIN, PREDICTION_KEY, RUL_CAP,
+                              SERIES_KEYS)
+from fleetlife.operators import labels, metrics, upsert
+from fleetlife.operators.dedupe import latest_by, latest_predictions, latest_readings
+from fleetlife.operators.features import outdated_inputs
 from fleetlife.operators.sizing import bounded_broadcast
+from fleetlife.plans import ingest
 from fleetlife.session import warehouse_dir
 from fleetlife.sources import tables
 from fleetlife.sources.warehouse import Warehouse, current_readings
@@ -107,6 +110,31 @@ SELECT engine_id, cycle, pred_rul, true_rul FROM ({PREDICTION_ERRORS_SQL})
 WHERE model_version = '{BOOSTED_VERSION}'
 """
 
+_RUN_SCORES = """(SELECT * FROM run_scores QUALIFY row_number() OVER (
+  PARTITION BY {keys}engine_id, cycle, dataset_split, model_version ORDER BY id DESC) = 1)"""
+
+# A score's inputs are its reading and up to 19 before it; ``times`` are their load times.
+OUTDATED_SCORES_SQL = f"""
+WITH f AS (SELECT engine_id, cycle, dataset_split, list(ingested_at) OVER (
+             PARTITION BY engine_id, dataset_split ORDER BY cycle ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS times
+           FROM ({ingest.UPSERT_READINGS_SQL}))
+SELECT id, engine_id, cycle, dataset_split, model_version, pred_rul, prediction_ts, list_max(times) AS inputs_at,
+       len(list_filter(times, lambda t: t > prediction_ts)) AS late_inputs
+FROM {_RUN_SCORES.format(keys='')} JOIN f USING (engine_id, cycle, dataset_split)
+WHERE list_max(times) > prediction_ts
+"""
+
+MODEL_DRIFT_BY_RUN_SQL = f"""
+WITH m AS (SELECT run_id, s.model_version, any_value(r.start_ts) AS start_ts, count(*) AS scores,
+                  avg(abs(pred_rul - true_rul)) AS mae, avg(pred_rul - true_rul) AS bias
+           FROM {_RUN_SCORES.format(keys='run_id, ')} s JOIN run_log r USING (run_id)
+           JOIN ({APPLY_RUL_OFFSET_SQL}) c USING (engine_id, cycle, dataset_split)
+           WHERE true_rul IS NOT NULL GROUP BY run_id, s.model_version)
+SELECT *, lag(run_id) OVER w AS prev_run_id, mae - lag(mae) OVER w AS mae_change,
+       bias - lag(bias) OVER w AS bias_change
+FROM m WINDOW w AS (PARTITION BY model_version ORDER BY run_id)
+"""
+
 
 def _wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse(spark, warehouse_dir(spark))
@@ -225,3 +253,23 @@ def error_by_prediction_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.groupBy("model_version", F.col("_day").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(F.abs("error")).alias("mae"),
         F.avg("error").alias("mean_error"))
+
+
+def outdated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scores with inputs that were loaded or corrected only after scoring.
+
+    Inputs are the scored reading and those before it that its features use, as
+    they stand once the update batch is merged.
+    """
+    columns = [*GRAIN, "ingested_at"]
+    merged = upsert.upsert_readings(current_readings(spark, data_dir), tables.reading_updates(spark, data_dir), columns)
+    scores = latest_predictions(tables.run_scores(spark, data_dir).drop("run_id"))
+    return outdated_inputs(merged, scores)
+
+
+def model_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's error and bias per run, and their change since the last run that scored the model."""
+    scores = latest_by(tables.run_scores(spark, data_dir).where(F.col("run_id").isNotNull()),
+                       ["run_id", *PREDICTION_KEY], ["id"]).withColumnRenamed("run_id", "_run_id")
+    errors = metrics.prediction_errors(scores, corrected_labels(spark, data_dir, scores))
+    return metrics.drift_by_run(errors.withColumnRenamed("_run_id", "run_id"), tables.run_log(spark, data_dir))

@@ -72,6 +72,21 @@ SELECT CAST(timezone('UTC', start_ts) AS DATE) AS day, count(*) AS runs,
 FROM run_log GROUP BY 1
 """
 
+# Each version of a reading counts for the last run started by then; NULL stands for the time before all runs.
+RUN_LOAD_AUDIT_SQL = """
+WITH v AS (SELECT DISTINCT engine_id, cycle, dataset_split, ingested_at FROM sensor_readings),
+k AS (SELECT ingested_at, ingested_at = min(ingested_at) OVER (
+        PARTITION BY engine_id, cycle, dataset_split) AS is_first FROM v),
+starts AS (SELECT start_ts, max(run_id) AS run_id FROM run_log WHERE start_ts IS NOT NULL GROUP BY start_ts),
+c AS (SELECT s.run_id, count(*) FILTER (WHERE is_first) AS new_keys,
+             count(*) FILTER (WHERE NOT is_first) AS corrections
+      FROM k ASOF LEFT JOIN starts s ON k.ingested_at >= s.start_ts GROUP BY s.run_id)
+SELECT r.run_id, r.start_ts, r.rows_ingested, coalesce(new_keys, 0) AS new_keys,
+       coalesce(corrections, 0) AS corrections
+FROM run_log r LEFT JOIN c USING (run_id)
+UNION ALL SELECT NULL, NULL, NULL, new_keys, corrections FROM c WHERE run_id IS NULL
+"""
+
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.run_log(spark, data_dir)
@@ -143,6 +158,14 @@ def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.daily_summary(_runs(spark, data_dir))
 
 
+def run_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: the rows it logged as ingested beside the keys it really added and the corrections it brought.
+
+    A reading's version belongs to the last run started by the time it was loaded.
+    """
+    return runlog.load_audit(_runs(spark, data_dir), tables.readings(spark, data_dir))
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 

@@ -50,6 +50,10 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_log")
 
 
+def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "run_scores")
+
+
 def sensor_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_limits")
 

@@ -45,6 +45,12 @@ def split_from_name(path: Column) -> Column:
             .when(name.startswith("test_"), F.lit("test")))
 
 
+def dataset_from_name(path: Column) -> Column:
+    """The dataset a telemetry file belongs to: ``FX7`` for ``train_FX7_02.txt``, NULL without a split prefix."""
+    found = F.regexp_extract(file_name(path), r"\A(?:train|test)_([^_.]*)", 1)
+    return F.when(split_from_name(path).isNotNull(), found)
+
+
 def _int_field(fields: Column, i: int) -> Column:
     return F.get(fields, i).try_cast(T.IntegerType())
 
@@ -61,45 +67,52 @@ def tokenize(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
     the 24 measures and ``reason``.  With ``keep_empty`` empty lines stay, marked
     by an ``empty`` column.
 
-    The cleaned text and its fields come out of a generator, so later filters
-    and projections refer to them as columns: the regex work runs once per
-    line instead of being copied into every expression that uses a field.  One
-    pattern checks the whole line; fields are cast only where it matches.
+    The cleaned text, its fields and whether one pattern fits the whole line come
+    out of a generator, so later filters and projections refer to them as columns:
+    the regex work runs once per line instead of being copied into every
+    expression that uses a field.  Fields are cast only where the pattern fits.
     """
-    text = clean_line(F.col("line"))
-    cut = F.struct(text.alias("_text"), F.split(text, r"[ \t]+").alias("_fields"))
-    staged = lines.select("*", F.inline(F.array(cut)))
+    cut = F.transform(F.array(clean_line(F.col("line"))), lambda text: F.struct(
+        text.alias("_text"), F.split(text, r"[ \t]+").alias("_fields"),
+        text.rlike(LINE_PATTERN).alias("_whole")))
+    staged = lines.select("*", F.inline(cut))
     if not keep_empty:
         staged = staged.where(F.col("_text") != "")
-    staged = (staged.withColumn("empty", F.col("_text") == "")
-              .withColumn("dataset_split", split_from_name(F.col("source_file"))))
-    staged = staged.withColumn("_fields", F.when(
-        (F.size("_fields") != N_FIELDS) | F.col("_text").rlike(LINE_PATTERN), F.col("_fields"))
-        .otherwise(F.array_repeat(F.lit(""), N_FIELDS)))
+    fields = F.when(F.col("_whole"), F.col("_fields"))
     typed = staged.select(
-        "*",
-        _int_field(F.col("_fields"), 0).alias("engine_id"),
-        _int_field(F.col("_fields"), 1).alias("cycle"),
-        *[_double_field(F.col("_fields"), 2 + i).alias(m) for i, m in enumerate(MEASURES)])
+        "*", (F.col("_text") == "").alias("empty"), split_from_name(F.col("source_file")).alias("dataset_split"),
+        _int_field(fields, 0).alias("engine_id"),
+        _int_field(fields, 1).alias("cycle"),
+        *[_double_field(fields, 2 + i).alias(m) for i, m in enumerate(MEASURES)])
     all_typed = F.lit(True)
     for c in ("engine_id", "cycle", *MEASURES):
         all_typed = all_typed & F.col(c).isNotNull()
     reason = (F.when(F.col("dataset_split").isNull(), F.lit("bad_prefix"))
               .when(F.size("_fields") != N_FIELDS, F.lit("field_count"))
               .when(~all_typed, F.lit("not_numeric")))
-    out = typed.withColumn("reason", reason).drop("_text", "_fields")
+    out = typed.withColumn("reason", reason).drop("_text", "_fields", "_whole")
     return out if keep_empty else out.drop("empty")
 
 
+def _tokenized(lines: DataFrame) -> DataFrame:
+    return lines if "reason" in lines.columns else tokenize(lines)
+
+
 def parse_lines(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Valid lines as typed readings keyed by (source_file, line_no), plus ``extra`` columns."""
-    parsed = tokenize(lines).where(F.col("reason").isNull())
+    """Valid lines as typed readings keyed by (source_file, line_no), plus ``extra`` columns.
+
+    Takes lines as received, or those that ``tokenize`` returned.
+    """
+    parsed = _tokenized(lines).where(F.col("reason").isNull())
     return parsed.select(*PARSED_SCHEMA.fieldNames(), *extra)
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty lines that cannot be parsed, with the original text and one reason."""
-    return (tokenize(lines).where(F.col("reason").isNotNull())
+    """Non-empty lines that cannot be parsed, with the original text and one reason.
+
+    Takes lines as received, or those that ``tokenize`` returned.
+    """
+    return (_tokenized(lines).where(F.col("reason").isNotNull())
             .select("source_file", "line_no", "line", "reason"))
 
 

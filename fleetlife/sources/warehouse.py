@@ -11,9 +11,11 @@ the next writer skips over.  A single writer per table is assumed.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlife.config import READINGS_SCHEMA
 from fleetlife.session import warehouse_dir
@@ -167,6 +169,35 @@ class Warehouse:
             out = out.unionByName(part)
         return out
 
+    # -- tables in parts that are replaced one by one --------------------
+    def replace_parts(self, name: str, df: DataFrame, part: str) -> None:
+        """Write the rows of some parts, named by the string column ``part``; other parts stay as they are.
+
+        As with buckets, nothing is overwritten: a part is read from the latest
+        committed write that holds it.  Spark splits large parts between tasks.
+        """
+        root = self._Path(self.path(name))
+        taken = [int(m.group(1)) for st in (self._fs.listStatus(root) if self._fs.exists(root) else [])
+                 if (m := _GENERATION.match(st.getPath().getName()))]
+        df.hint("rebalance", part).write.mode("errorifexists").partitionBy(part).parquet(
+            self.path(name, f"generation_{max(taken, default=0) + 1:06d}"))
+
+    def read_parts(self, name: str, part: str, schema: StructType, only: str | None = None) -> DataFrame:
+        """The current rows of all parts, or of one."""
+        latest: dict[str, str] = {}
+        for gen in self._generations(name):
+            for status in self._fs.listStatus(self._Path(self.path(name, f"generation_{gen:06d}"))):
+                folder = status.getPath().getName()
+                if folder.startswith(f"{part}="):
+                    latest[unquote(folder.removeprefix(f"{part}="))] = status.getPath().toString()
+        columns = [c for c in schema.fieldNames() if c != part]
+        rows = self.spark.createDataFrame([], schema)
+        for value, folder in latest.items():
+            if only is None or value == only:
+                held = self.spark.read.schema(StructType([schema[c] for c in columns])).parquet(folder)
+                rows = rows.unionByName(held.withColumn(part, F.lit(value)))
+        return rows
+
     # -- append-only logs ---------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name, "log"))
