@@ -13,7 +13,8 @@ gives every link.
 
 Copies of one set are joined by its digest before anything else, so a large
 group of copies costs as much as one document.  A large neighbourhood is split
-into blocks, and each pair of blocks is scanned by itself.
+into blocks of sets of like size, and each pair of blocks that can hold similar
+sets is scanned by itself.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.llm.components import components
@@ -339,19 +340,41 @@ def _neighbourhoods(texts: DataFrame, likeness: Likeness, light: int) -> DataFra
     return components(spelled.select(F.col("node").alias("a"), first.alias("b")))
 
 
+def _block(size_class: Column, number: Column) -> Column:
+    """One number for a block of a size class."""
+    return size_class.cast("long") * (1 << 24) + number
+
+
 def _links(texts: DataFrame, near: DataFrame, likeness: Likeness, block_ngrams: int) -> DataFrame:
     """Sets with links inside each neighbourhood, found block by block.
 
+    The sets of a large neighbourhood are cut into blocks by size class, and a
+    block meets only those of its own class and the two next to it.
     Each pair of blocks gives a row per set (``a``) that has links there: a set
     that it is connected with (``b``), and in how many documents its
     ``partners`` are.
     """
-    held = near.groupBy("root").agg(F.sum("n_shingles").alias("ngrams"))
-    blocks = F.ceil(F.col("ngrams") / block_ngrams).cast("int")
-    placed = near.join(held, "root").select(
-        "row", "root", "node", "copies", blocks.alias("blocks"), F.pmod(F.hash("node"), blocks).alias("block"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
+    lows = F.array(*[F.lit(low) for low, _ in likeness.classes()])
+    sized = near.withColumn("class", F.size(F.filter(lows, lambda low: low <= F.col("n_shingles"))))
+    held = sized.groupBy("root", "class").agg(F.sum("n_shingles").alias("ngrams")).groupBy("root").agg(
+        F.sum("ngrams").alias("ngrams"), F.map_from_entries(F.collect_list(F.struct(
+            "class", F.ceil(F.col("ngrams") / block_ngrams).cast("int")))).alias("blocks"))
+    # a neighbourhood that fits one block isn't cut by size
+    placed = sized.join(held, "root").withColumn("class", F.when(F.col("ngrams") > block_ngrams, F.col("class")))
+    number = F.pmod(F.hash("node"), F.try_element_at("blocks", "class"))
+    placed = placed.select("row", "root", "node", "copies", "class", "blocks",
+                           F.coalesce(_block(F.col("class"), number), F.lit(0)).alias("block"))
+
+    def meets(other: Column) -> Column:
+        return F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
+
+    def meets_class(size_class: Column) -> Column:
+        count = F.coalesce(F.try_element_at("blocks", size_class), F.lit(0))
+        return F.transform(F.filter(F.sequence(F.lit(0), count), lambda i: i > 0),
+                           lambda i: meets(_block(size_class, i - 1)))
+
+    near_sizes = F.flatten(F.array(*[meets_class(F.col("class") + step) for step in (-1, 0, 1)]))
+    pairs = F.when(F.col("class").isNull(), F.array(meets(F.lit(0).cast("long")))).otherwise(near_sizes)
     members = texts.join(bounded_broadcast(placed), "row").select(
         "root", F.explode(pairs).alias("pair"), "block", "node", "copies", "text").select(
         "root", "pair.*", "block", "node", "copies", "text")
