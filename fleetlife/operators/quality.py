@@ -264,3 +264,24 @@ def mart_tests(raw: DataFrame, staging: DataFrame, features: DataFrame,
         tests(labels, "labels", ("engine_id", "cycle", "true_rul", "failure_flag"),
               [("failure_flag", (0, 1))]),
     ])
+
+
+def custom_tests(relations: dict[str, DataFrame], tests: Sequence[tuple[str, str, Column | str]]) -> DataFrame:
+    """Run the caller's tests, each ``(name, relation, condition)``: one row per test.
+
+    A condition is a true-or-false statement over the columns of one row, as a
+    column or as SQL text.  Rows for which it is false are failures; where NULLs
+    leave it unknown, a row passes.  All tests of a relation share one pass.
+    """
+    unknown = sorted({relation for _, relation, _ in tests} - set(relations))
+    if unknown:
+        raise ValueError(f"no such relation: {', '.join(unknown)}")
+    found = []
+    for relation in dict.fromkeys(relation for _, relation, _ in tests):
+        own = [(name, F.expr(c) if isinstance(c, str) else c) for name, at, c in tests if at == relation]
+        wide = relations[relation].agg(F.count(F.lit(1)).alias("rows"), *[
+            F.count_if(~condition).alias(f"test{i}") for i, (_, condition) in enumerate(own)])
+        found.append(_long(wide, [[F.lit(name).alias("test"), F.lit(relation).alias("relation"), F.col("rows"),
+                                   F.col(f"test{i}").alias("failures"), (F.col(f"test{i}") == 0).alias("success")]
+                                  for i, (name, _) in enumerate(own)]))
+    return reduce(DataFrame.unionByName, found)

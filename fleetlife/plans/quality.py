@@ -6,11 +6,12 @@ constants state each deterministic result in plain SQL over the tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.config import ACCEPTED_SPLITS, COLUMN_WIDTHS, MEASURES
+from fleetlife.config import ACCEPTED_SPLITS, COLUMN_WIDTHS, GRAIN, INFORMATIVE_SENSORS, MEASURES
 from fleetlife.operators import features, labels, quality
 from fleetlife.session import warehouse_dir
 from fleetlife.sources import tables
@@ -240,6 +241,38 @@ def mart_tests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
                               labels.rul_labels(raw))
 
 
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in (*GRAIN, *INFORMATIVE_SENSORS))
+#: Tests that run if the caller gives none.
+DEFAULT_TESTS = (("assert_no_nulls", "staging", _COMPLETE), ("assert_rul_nonnegative", "labels", "true_rul >= 0"))
+
+RUN_CUSTOM_TESTS_SQL = f"""
+WITH r AS (SELECT * FROM sensor_readings QUALIFY row_number() OVER (
+  PARTITION BY engine_id, cycle, dataset_split ORDER BY ingested_at DESC) = 1)
+SELECT 'assert_no_nulls' AS test, 'staging' AS relation, count(*) AS rows,
+       count(*) FILTER (WHERE NOT ({_COMPLETE})) AS failures, failures = 0 AS success FROM r
+UNION ALL SELECT 'assert_rul_nonnegative', 'labels', count(*), 0, true FROM r
+"""
+
+
+def run_custom_tests(spark: SparkSession, data_dir: str, tests: Sequence[tuple] = DEFAULT_TESTS,
+                     fail_on_error: bool = False, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run tests that the caller writes on the ``raw`` table, the ``staging`` view, ``features`` or ``labels``.
+
+    With ``fail_on_error``, ``ValidationError`` names the failed tests once all have ended.
+    """
+    raw = _raw(spark, data_dir, warehouse)
+    build = {"raw": lambda: raw, "staging": lambda: features.stage_readings(raw),
+             "features": lambda: features.feature_mart(raw), "labels": lambda: labels.rul_labels(raw)}
+    found = quality.custom_tests({name: make() for name, make in build.items()
+                                  if name in {relation for _, relation, _ in tests}}, tests)
+    if fail_on_error:
+        found = (warehouse or Warehouse(spark, warehouse_dir(spark))).commit("custom_tests", found)
+        failed = [r["test"] for r in found.where("NOT success").collect()]
+        if failed:
+            raise quality.ValidationError(f"custom tests failed: {', '.join(failed)}")
+    return found
+
+
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: stored rows, rows breaking a rule and their share."""
     return quality.quality_by_file(_raw(spark, data_dir), _bounds(spark, data_dir))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlife.config import MEASURES, READINGS_SCHEMA
 from fleetlife.operators import quality
+from fleetlife.plans.quality import run_custom_tests
 
 T0 = datetime(2026, 4, 1)
 BOUNDS = {m: (0.0, 1000.0) for m in MEASURES}
@@ -73,3 +75,13 @@ def test_length_limits_count_characters(spark):
     df = spark.createDataFrame([("é" * 10,), ("x" * 11,), (None,)], "dataset_split string")
     row = quality.check_length(df, "sensor_readings", [("dataset_split", 10)]).first()
     assert (row.failed_rows, row.success) == (1, False)
+
+
+def test_callers_tests_count_false_rows_only_and_stop_the_run(spark, sf0001):
+    rows = spark.createDataFrame([(1, 2.0), (2, None), (2, -1.0), (3, 0.0)], "a int, b double")
+    tests = [("positive", "t", "b > 0"), ("not positive", "t", ~(F.col("b") > 0)), ("small", "u", "a < 9")]
+    found = {r.test: (r.relation, r.rows, r.failures, r.success)
+             for r in quality.custom_tests({"t": rows, "u": rows.limit(2)}, tests).collect()}
+    assert found == {"positive": ("t", 4, 2, False), "not positive": ("t", 4, 1, False), "small": ("u", 2, 0, True)}
+    with pytest.raises(quality.ValidationError, match="never$"):
+        run_custom_tests(spark, sf0001, [("ever", "raw", "true"), ("never", "raw", "false")], fail_on_error=True)
