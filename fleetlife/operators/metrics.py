@@ -8,10 +8,10 @@ reading and model with the offset-corrected true remaining life.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.config import BASELINE_VERSION, BOOSTED_VERSION, GRAIN, PREDICTION_KEY
+from fleetlife.config import BASELINE_VERSION, BOOSTED_VERSION, GRAIN, PREDICTION_KEY, RUL_CAP
 from fleetlife.operators.sizing import bounded_broadcast
 
 
@@ -100,6 +100,34 @@ def drift_by_run(errors: DataFrame, runs: DataFrame) -> DataFrame:
         *[(F.col(c) - F.lag(c).over(before)).alias(f"{c}_change") for c in ("mae", "bias")])
 
 
+def alert_curve(scored: DataFrame, top: int = RUL_CAP - 1) -> DataFrame:
+    """Per model and alert threshold from 0 to ``top``: readings near failure, alerts, and those that are both.
+
+    ``scored`` holds ``model_version``, ``pred_rul`` and the uncapped
+    ``cycles_left``.  A row counts from the first threshold that reaches it, so one
+    aggregate of at most ``top + 2`` groups per model and kind gives all
+    thresholds.  NaN and NULL predictions never raise an alert.
+    """
+    def first(value: Column) -> Column:
+        bounded = F.least(F.greatest(value.cast("double"), F.lit(0.0)), F.lit(top + 1.0))
+        return F.when(value.isNull(), top + 1).otherwise(F.ceil(bounded).cast("int"))
+
+    near, alert = first(F.col("cycles_left")), first(F.col("pred_rul"))
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), at.alias("at")) for kind, at in (
+        ("near_failure", near), ("alerts", alert), ("caught", F.greatest(near, alert)))])
+    counted = scored.select("model_version", F.inline(kinds)).groupBy("model_version", "kind", "at").agg(
+        F.count(F.lit(1)).alias("n"))
+    models = counted.groupBy("model_version").agg(F.collect_list(F.struct("kind", "at", "n")).alias("steps"))
+    curve = models.select("*", F.explode(F.sequence(F.lit(0), F.lit(top))).alias("threshold"))
+
+    def reached(kind: str) -> Column:
+        return F.aggregate("steps", F.lit(0).cast("long"), lambda total, s: total + F.when(
+            (s.kind == kind) & (s.at <= F.col("threshold")), s.n).otherwise(0)).alias(kind)
+
+    return curve.select("model_version", "threshold", *map(reached, ("near_failure", "alerts", "caught"))).withColumns({
+        "precision": F.try_divide("caught", "alerts"), "recall": F.try_divide("caught", "near_failure")})
+
+
 def approx_error_quantiles(errors: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of |error| per model (bounded sketch per group)."""
     q = F.percentile_approx(F.abs("error"), F.array(F.lit(0.5), F.lit(0.9)), accuracy)

@@ -16,7 +16,7 @@ from fleetlife.operators import labels, metrics, upsert
 from fleetlife.operators.dedupe import latest_by, latest_predictions, latest_readings
 from fleetlife.operators.features import outdated_inputs
 from fleetlife.operators.sizing import bounded_broadcast
-from fleetlife.plans import ingest
+from fleetlife.plans import ingest, marts
 from fleetlife.session import warehouse_dir
 from fleetlife.sources import tables
 from fleetlife.sources.warehouse import Warehouse, current_readings
@@ -267,6 +267,22 @@ def outdated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return outdated_inputs(merged, scores)
 
 
+def alert_threshold_curve(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Readings near failure that each model catches, and its false alarms, for every alert threshold.
+
+    Helps to choose at which predicted remaining life an engine goes to
+    maintenance.  The life that test engines really had left counts from the end of
+    their complete series, so everything received is loaded first.
+    """
+    wh = warehouse or Warehouse(spark, warehouse_dir(spark))
+    told = labels.rul_labels(marts.load_received(spark, data_dir, wh)).where(F.col("dataset_split") == "test")
+    truth = labels.load_rul_truth(tables.rul_truth(spark, data_dir))
+    left = told.join(truth, list(SERIES_KEYS)).select(
+        *GRAIN, (F.col("max_cycle") - F.col("cycle") + F.col("rul_offset")).alias("cycles_left"))
+    stored = latest_predictions(tables.predictions(spark, data_dir).where(F.col("dataset_split") == "test"))
+    return metrics.alert_curve(stored.join(left, list(GRAIN)))
+
+
 def model_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error and bias per run, and their change since the last run that scored the model."""
     scores = latest_by(tables.run_scores(spark, data_dir).where(F.col("run_id").isNotNull()),

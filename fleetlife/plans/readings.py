@@ -14,6 +14,7 @@ from fleetlife.config import (GRAIN, INFORMATIVE_SENSORS, MEASURES, REPRODUCIBLE
                               SERIES_KEYS)
 from fleetlife.operators import features, labels, stats
 from fleetlife.session import warehouse_dir
+from fleetlife.sources.lookup import engine_rows, store_by_engine
 from fleetlife.sources.warehouse import Warehouse, no_dictionary
 from fleetlife.sources.warehouse import current_readings as _raw
 
@@ -213,8 +214,21 @@ def last_cycle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engine_history(spark: SparkSession, data_dir: str, engine_id: int = 1,
                    split: str = "train", cycles: tuple[int, int] | None = None) -> DataFrame:
-    """One engine's readings of one split in cycle order (the indexed lookup)."""
-    return stats.engine_history(_raw(spark, data_dir), engine_id, split, cycles)
+    """One engine's readings of one split in cycle order.
+
+    Reads the copy laid out by engine if there is one of the current raw table,
+    so only that engine's part of it.
+    """
+    wh = Warehouse(spark, warehouse_dir(spark))
+    version = wh.current_version("sensor_readings")
+    rows = None if version is None else engine_rows(wh, engine_id, version)
+    return stats.engine_history(_raw(spark, data_dir, wh) if rows is None else rows, engine_id, split, cycles)
+
+
+def organize_lookups(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> None:
+    """Lay out a copy of the current raw table by engine, for ``engine_history``."""
+    wh = warehouse or Warehouse(spark, warehouse_dir(spark))
+    store_by_engine(wh, _raw(spark, data_dir, wh), wh.current_version("sensor_readings") or 0)
 
 
 def sensor_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,10 @@ class Warehouse:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders in a folder."""
+        return [st.getPath().getName() for st in self._fs.listStatus(self._Path(path)) if st.isDirectory()]
+
     def _versions(self, name: str) -> list[tuple[int, bool]]:
         table = self._Path(self.path(name))
         if not self._fs.exists(table):
