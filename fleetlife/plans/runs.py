@@ -8,7 +8,9 @@ view in plain SQL over the delivered log.
 
 from __future__ import annotations
 
+import json
 import logging
+import time
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -120,6 +122,30 @@ class RunLog:
             return None
 
 
+class StepLog:
+    """Finished steps of runs, each with the facts that later steps of its run need."""
+
+    SCHEMA = "dag_run_id string, step string, facts string, finished_ns long"
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
+    def record(self, dag_run_id: str, step: str, facts: dict) -> None:
+        self.warehouse.append("run_steps", self.warehouse.spark.createDataFrame(
+            [(dag_run_id, step, json.dumps(facts), time.time_ns())], self.SCHEMA))
+
+    def finished(self, dag_run_id: str, last: str = "report_metrics") -> dict[str, dict]:
+        """Facts of the run's finished steps; none once its ``last`` step is finished, so it starts anew."""
+        steps = self.warehouse.read_log("run_steps", self.SCHEMA)
+        rows = [] if steps is None else steps.where(F.col("dag_run_id") == dag_run_id).orderBy("finished_ns").collect()
+        found: dict[str, dict] = {}
+        for row in rows:
+            found[row["step"]] = json.loads(row["facts"])
+            if row["step"] == last:
+                found = {}
+        return found
+
+
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent run-log row."""
     return runlog.latest_run(_runs(spark, data_dir))

@@ -68,9 +68,9 @@ class Warehouse:
         return self.path(name, f"version_{version:06d}")
 
     # -- tables --------------------------------------------------------
-    def read(self, name: str, schema=None) -> DataFrame | None:
-        """The current version of a table, or None when it has none."""
-        version = self.current_version(name)
+    def read(self, name: str, schema=None, version: int | None = None) -> DataFrame | None:
+        """The current (or given) version of a table, or None when it has none."""
+        version = version or self.current_version(name)
         if version is None:
             return None
         reader = self.spark.read
