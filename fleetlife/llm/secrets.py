@@ -3,8 +3,11 @@
 Three patterns find credentials of well-known shape.  The random field reads a
 text as words and tags each as beginning, continuing or outside a secret, from
 the word's shape, its neighbours and the file.  It learns from what the
-patterns find, and so also recognises secrets that look and stand alike but
-fit no pattern.  Patterns' spans always stay.
+patterns find.  In part of the examples the secret is rewritten, in another
+alphabet and length and often without the word that gives it away, so the field
+also recognises secrets that fit no pattern.  Other examples put joined words of
+the text, such as names of files and addresses, in the secret's place as things
+that aren't secrets.  Patterns' spans always stay.
 """
 
 from __future__ import annotations
@@ -29,8 +32,16 @@ PATTERNS = (
 LEARNED = "tagged"
 #: Texts that training reads, and words around a secret that it learns from.
 TRAINING_TEXTS, AROUND = 8000, 12
-#: Most stretches of each kind from one block of texts.
-STRETCHES = 60
+#: Most stretches of each kind from one block of texts, and from its rewritten copies.
+STRETCHES, REWRITTEN = 60, 20
+
+#: Rewritten copies of each training text that holds a secret.
+COPIES = 3
+_LETTERS = b"abcdefghijklmnopqrstuvwxyz"
+_DIGITS = b"0123456789"
+#: Characters of made-up secrets.
+ALPHABETS = (_LETTERS + _LETTERS.upper() + _DIGITS, _LETTERS + _LETTERS.upper() + _DIGITS + b"+/_-",
+             _LETTERS + _DIGITS, _LETTERS.upper() + _DIGITS)
 
 _WORD = re.compile(rb"\S+")
 _KEYWORD = re.compile(rb"(?i:pass|pwd|secret|token|key|auth|credential)")
@@ -148,23 +159,78 @@ class SecretTagger:
         return found
 
 
+def _made_up(rng: np.random.Generator) -> bytes:
+    """A random secret, in half of the cases after a name or a prefix."""
+    alphabet = np.frombuffer(ALPHABETS[rng.integers(len(ALPHABETS))], np.uint8)
+    value = rng.choice(alphabet, rng.integers(16, 49)).tobytes()
+    name = rng.choice(np.frombuffer(_LETTERS, np.uint8), rng.integers(2, 9)).tobytes()
+    lead = (b"", b"", b"", name + b"_", name + b"-", name + b"=", name + b": ", name + b' = "')[rng.integers(8)]
+    return lead + value + (b'"' if lead.endswith(b'"') else b"")
+
+
+def _joined_words(text: bytes, rng: np.random.Generator) -> bytes:
+    """Words of the text and numbers joined as in addresses, times, constants and names of files."""
+    words = text[:4096].split() or [b"a"]
+    parts = [words[i] for i in rng.integers(0, len(words), rng.integers(0, 5))]
+    style = rng.integers(4)
+    if style < 2:
+        parts = [w.capitalize() if style else w.upper() for w in parts]
+    for _ in range(rng.integers(1, 3) if parts else rng.integers(3, 7)):
+        parts.insert(rng.integers(0, len(parts) + 1), b"%d" % rng.integers(0, 10 ** rng.integers(1, 9)))
+    marks = (b"/", b"-", b"_", b".", b":", b"T")
+    main = marks[rng.integers(5)]
+    joined = parts[0] + b"".join((main if rng.random() < 0.7 else marks[rng.integers(6)]) + w for w in parts[1:])
+    return (b"", b"", b"https://", b"(")[rng.integers(4)] + joined + (b"", b"Z")[rng.integers(2)]
+
+
+def _rewritten(text: bytes, spans: list[Span], rng: np.random.Generator) -> tuple[bytes, list[Span]]:
+    """The text with other things where its secrets are, and the secrets among them."""
+    done, kept, at, size = [], [], 0, 0
+    for _, begin, end in sorted(spans, key=lambda s: s[1]):
+        if begin < at:  # overlaps the one before
+            continue
+        end = max(e for _, b, e in spans if b < end and e > begin)
+        secret = rng.random() < 0.6
+        new = _made_up(rng) if secret else _joined_words(text, rng)
+        done += [text[at:begin], new]
+        size += begin - at
+        if secret:
+            kept.append((LEARNED, size, size + len(new)))
+        size += len(new)
+        at = end
+    return b"".join([*done, text[at:]]), kept
+
+
 def _stretches(texts: list[bytes], rng: np.random.Generator) -> dict[str, np.ndarray] | None:
     """Inputs and true tags of words around secrets, around other odd words and anywhere."""
+    found = [(t, pattern_spans(t)) for t in texts]
+    holding = [f for f in found if f[1]]
+    parts = [_examples(found, STRETCHES, rng)]
+    for _ in range(COPIES if holding else 0):
+        drawn = [holding[i] for i in rng.permutation(len(holding))[:REWRITTEN]]
+        parts.append(_examples([_rewritten(t, spans, rng) for t, spans in drawn], REWRITTEN, rng))
+    parts = [p for p in parts if p]
+    return {k: np.concatenate([p[k] for p in parts]) for k in parts[0]} if parts else None
+
+
+def _examples(found: list[tuple[bytes, list[Span]]], each: int,
+              rng: np.random.Generator) -> dict[str, np.ndarray] | None:
+    texts = [t for t, _ in found]
     codes, looks, text, files = _tokens(texts)
     if len(codes) < 2 * AROUND:
         return None
     labels = np.zeros(len(codes), np.int64)
     first = np.searchsorted(text, np.arange(len(texts)))
-    for i, t in enumerate(texts):
-        if spans := pattern_spans(t):
+    for i, (t, spans) in enumerate(found):
+        if spans:
             places = np.array([m.span() for m in _WORD.finditer(t)])
             for _, begin, end in sorted(spans, key=lambda s: -s[1]):
                 covered = first[i] + np.flatnonzero((places[:, 0] < end) & (places[:, 1] > begin))
                 labels[covered] = _INSIDE
                 labels[covered[0]] = _BEGIN
     odd = np.flatnonzero((looks[codes, 8] > 0) & (labels == _OUT))
-    middle = np.concatenate([rng.permutation(np.flatnonzero(labels == _BEGIN))[:STRETCHES],
-                             rng.permutation(odd)[:STRETCHES], rng.integers(0, len(codes), STRETCHES)])
+    middle = np.concatenate([rng.permutation(np.flatnonzero(labels == _BEGIN))[:each],
+                             rng.permutation(odd)[:each], rng.integers(0, len(codes), each)])
     at = np.clip(middle - AROUND, 0, len(codes) - 2 * AROUND)[:, None] + np.arange(2 * AROUND)
     left, right = np.maximum(at - 1, 0), np.minimum(at + 1, len(codes) - 1)
     return {"own": looks[codes[at]],
@@ -249,12 +315,9 @@ def secrets(text: Column, model: SecretTagger, spark) -> Column:
         rows = []
         for block in blocks(texts):
             for t, both in zip(block, shared.value.spans(block), strict=True):
-                if t.isascii():
-                    place = int
-                else:
-                    def place(byte: int, t: bytes = t) -> int:
-                        return len(t[:byte].decode("utf-8", "replace"))
-                rows.append([[{"kind": kind, "start": place(a), "end": place(b)}
+                # code points that start before each byte
+                place = np.concatenate([[0], np.cumsum((np.frombuffer(t, np.uint8) & 0xC0) != 0x80)])
+                rows.append([[{"kind": kind, "start": int(place[a]), "end": int(place[b])}
                               for kind, a, b in sorted(s, key=lambda s: (s[1], order[s[0]]))]
                              for s in both])
         return pd.DataFrame(rows, columns=["base", "added"])

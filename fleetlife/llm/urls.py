@@ -100,5 +100,5 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, urls: int = TRAI
 
 
 def _train(labelled: DataFrame, total: int, urls: int) -> GBTClassificationModel:
-    drawn = saved(bounded_sample(labelled, F.col("url"), urls, total, "urls").select("features", "label"), "urls")
+    drawn = saved(bounded_sample(labelled, F.struct("page_id", "url"), urls, total, "urls").select("features", "label"), "urls")
     return GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, stepSize=0.2).fit(drawn.coalesce(4))
