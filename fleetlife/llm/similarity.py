@@ -12,9 +12,10 @@ inverted lists from n-grams to sets are scanned to count exact overlaps, which
 gives every link.
 
 Copies of one set are joined by its digest before anything else, so a large
-group of copies costs as much as one document.  A large neighbourhood is split
-into blocks of sets of like size, and each pair of blocks that can hold similar
-sets is scanned by itself.
+group of copies costs as much as one document.  A large neighbourhood is first
+narrowed with sketches, which are a small part of the texts and limit how many
+n-grams two sets can share.  What is still large is split into blocks of sets of
+like size, and each pair of blocks that can hold similar sets is scanned by itself.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from fleetlife.operators.sizing import bounded_broadcast
 
 #: N-grams that one scanning task holds from each of its two blocks.
 BLOCK_NGRAMS = 2_000_000
+#: Blocks of sets whose sketches one task compares with those of as many others.
+SKETCHED_BLOCKS = 4
 #: Largest set size for which subsets are considered at all.
 MOST_LIGHT = 40
 
@@ -218,6 +221,48 @@ def scan(sets: list[np.ndarray], likeness: Likeness, copies: np.ndarray,
     return partners[back], by_size[root[back]]
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams fall into each of a number of buckets, a power of two with four to eight for each."""
+    width = 1 << max(len(grams).bit_length() - 3, 0)
+    return _narrow(np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width), width)
+
+
+def _narrow(counts: np.ndarray, width: int) -> np.ndarray:
+    """The sketch with fewer buckets."""
+    return np.minimum(counts.reshape(-1, width).sum(axis=0, dtype=np.int64), 255).astype(np.uint8)
+
+
+def possible_links(sketches: list[np.ndarray], sizes: np.ndarray, likeness: Likeness,
+                   side: np.ndarray | None = None) -> np.ndarray:
+    """Per set, one set for all that are connected by links that their sketches allow.
+
+    Two sets share at most the smaller of their counts in each bucket, so no
+    link between similar sets is lost.  With ``side``, only links between
+    different sides count.
+    """
+    by_size = np.argsort(sizes, kind="stable")
+    sizes = sizes[by_size]
+    side = np.arange(len(sizes)) if side is None else side[by_size]
+    widths = np.array([len(sketches[i]) for i in by_size])
+    last = np.searchsorted(sizes, sizes * 100 // likeness.percent, side="right")
+    root = np.arange(len(sizes))
+    for width in np.unique(widths):
+        begin, end = np.searchsorted(widths, [width, width + 1])
+        held = np.stack([_narrow(sketches[i], width) for i in by_size[begin:last[end - 1]]])
+        more = sizes[begin:last[end - 1]] - held.sum(axis=1, dtype=np.int64)  # what full counters leave out
+        for x in range(begin, end):
+            later = x + 1 + np.flatnonzero((root[x + 1:last[x]] != root[x]) & (side[x + 1:last[x]] != side[x]))
+            shared = np.minimum(held[later - begin], held[x - begin]).sum(axis=1, dtype=np.int64)
+            shared += np.minimum(more[later - begin], more[x - begin])
+            near = later[likeness.linked(shared, sizes[x], sizes[later])]
+            if len(near):
+                joined = np.zeros(len(sizes), bool)
+                joined[root[near]] = joined[root[x]] = True
+                root[joined[root]] = root[x]
+    back = np.argsort(by_size)
+    return by_size[root[back]]
+
+
 def digest(grams: np.ndarray) -> np.uint64:
     """Equal for equal sets."""
     total = mix(grams + np.uint64(1)).sum(dtype=np.uint64, keepdims=True)
@@ -256,7 +301,8 @@ def similar_documents(docs: DataFrame, likeness: Likeness = Likeness(),
     copies = measured.join(sets.select("node", F.col("row").alias("kept")), "node").where("row <> kept")
     single = texts.join(bounded_broadcast(copies.select("row").distinct()), "row", "left_anti")
     near = _neighbourhoods(single, likeness, light_limit(likeness, sizes))
-    links = saved(_links(texts, sets.join(near, "node"), likeness, block_ngrams), "partners")
+    near = _narrowed(texts, sets.join(near, "node"), likeness, block_ngrams)
+    links = saved(_links(texts, near, likeness, block_ngrams), "partners")
     partners = links.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     named = sets.join(components(links), "node", "left").join(partners, "node", "left").select(
         "node", "first_id", F.coalesce("root", "node").alias("root"),
@@ -345,14 +391,11 @@ def _block(size_class: Column, number: Column) -> Column:
     return size_class.cast("long") * (1 << 24) + number
 
 
-def _links(texts: DataFrame, near: DataFrame, likeness: Likeness, block_ngrams: int) -> DataFrame:
-    """Sets with links inside each neighbourhood, found block by block.
+def _placed(near: DataFrame, likeness: Likeness, block_ngrams: int) -> DataFrame:
+    """Each set with its block and all ``pairs`` of blocks in which it is compared.
 
     The sets of a large neighbourhood are cut into blocks by size class, and a
     block meets only those of its own class and the two next to it.
-    Each pair of blocks gives a row per set (``a``) that has links there: a set
-    that it is connected with (``b``), and in how many documents its
-    ``partners`` are.
     """
     lows = F.array(*[F.lit(low) for low, _ in likeness.classes()])
     sized = near.withColumn("class", F.size(F.filter(lows, lambda low: low <= F.col("n_shingles"))))
@@ -362,8 +405,7 @@ def _links(texts: DataFrame, near: DataFrame, likeness: Likeness, block_ngrams:
     # a neighbourhood that fits one block isn't cut by size
     placed = sized.join(held, "root").withColumn("class", F.when(F.col("ngrams") > block_ngrams, F.col("class")))
     number = F.pmod(F.hash("node"), F.try_element_at("blocks", "class"))
-    placed = placed.select("row", "root", "node", "copies", "class", "blocks",
-                           F.coalesce(_block(F.col("class"), number), F.lit(0)).alias("block"))
+    placed = placed.withColumn("block", F.coalesce(_block(F.col("class"), number), F.lit(0)))
 
     def meets(other: Column) -> Column:
         return F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
@@ -375,8 +417,52 @@ def _links(texts: DataFrame, near: DataFrame, likeness: Likeness, block_ngrams:
 
     near_sizes = F.flatten(F.array(*[meets_class(F.col("class") + step) for step in (-1, 0, 1)]))
     pairs = F.when(F.col("class").isNull(), F.array(meets(F.lit(0).cast("long")))).otherwise(near_sizes)
-    members = texts.join(bounded_broadcast(placed), "row").select(
-        "root", F.explode(pairs).alias("pair"), "block", "node", "copies", "text").select(
+    return placed.select("row", "root", "node", "copies", "n_shingles", "block", pairs.alias("pairs"))
+
+
+def _narrowed(texts: DataFrame, near: DataFrame, likeness: Likeness, block_ngrams: int) -> DataFrame:
+    """The sets in smaller neighbourhoods, where one is larger than a block.
+
+    Sets that no sketch of another allows a link with are left out.
+    """
+    large = near.groupBy("root").agg(F.sum("n_shingles").alias("ngrams")).where(F.col("ngrams") > block_ngrams)
+    large = saved(large.select("root"), "large")
+    if large.isEmpty():
+        return near
+    wide = near.join(large, "root")
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(sketch=[sketch(likeness.ngrams(t)).tobytes() for t in batch.pop("text")])
+
+    sketches = texts.join(bounded_broadcast(wide.select("row")), "row").select("row", "text").mapInPandas(
+        draw, "row long, sketch binary")
+    placed = _placed(wide, likeness, SKETCHED_BLOCKS * block_ngrams)
+    members = sketches.join(bounded_broadcast(placed), "row").select(
+        "root", F.explode("pairs").alias("pair"), "block", "node", "n_shingles", "sketch").select(
+        "root", "pair.*", "block", "node", "n_shingles", "sketch")
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("node")
+        node, across = group["node"].to_numpy(), group["low"].iloc[0] != group["high"].iloc[0]
+        root = possible_links([np.frombuffer(s, np.uint8) for s in group["sketch"]], group["n_shingles"].to_numpy(),
+                              likeness, group["block"].to_numpy() if across else None)
+        found = root != np.arange(len(root))
+        return pd.DataFrame({"a": node[found], "b": node[root[found]]})
+
+    finer = components(members.groupBy("root", "low", "high").applyInPandas(link, "a long, b long"))
+    return near.join(large, "root", "left_anti").unionByName(wide.drop("root").join(finer, "node"))
+
+
+def _links(texts: DataFrame, near: DataFrame, likeness: Likeness, block_ngrams: int) -> DataFrame:
+    """Sets with links inside each neighbourhood, found block by block.
+
+    Each pair of blocks gives a row per set (``a``) that has links there: a set
+    that it is connected with (``b``), and in how many documents its
+    ``partners`` are.
+    """
+    members = texts.join(bounded_broadcast(_placed(near, likeness, block_ngrams)), "row").select(
+        "root", F.explode("pairs").alias("pair"), "block", "node", "copies", "text").select(
         "root", "pair.*", "block", "node", "copies", "text")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
