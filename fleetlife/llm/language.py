@@ -3,13 +3,15 @@
 Each language has an interpolated Kneser-Ney model of characters.  The models
 of all languages share one sorted array of n-gram hashes per order, so one
 binary search finds the probabilities under every language.  A text has the
-language that gives it the lowest cross-entropy per character.  Held-back
-passages calibrate two things: how sure a lead over the next language is, and
-from which cross-entropy on a text fits none of the languages.
+language that gives it the lowest cross-entropy per character.  Spark counts the
+n-grams of all texts that are learned from.  Those of a fifth of the texts are
+held back and calibrate two things: how sure a lead over the next language is,
+and from which cross-entropy on a text fits none of the languages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -18,17 +20,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.text import bounded_sample, document_key, mix
+from fleetlife.llm.text import mix
 
 UNKNOWN = "und"
 ORDER = 4
-#: Passages of each language that training reads, and their length in characters.
-TRAINING_PASSAGES, PASSAGE_CHARS = 600, 1000
+#: Bits of an n-gram's hash, which bound the models' size whatever the texts hold.
+HASH_BITS = 20
+#: One of so many texts calibrates, in passages of so many characters.
+CALIBRATING, PASSAGE_CHARS = 5, 1000
+#: How fast certainty may grow with the lead over the next language.
+SLOPES = np.geomspace(0.5, 100, 60)
 #: Share of held-back passages that may fall outside their own language.
 REJECTED = 0.002
 #: Characters scored at once.
 STEP = 1 << 19
 
+COUNTS_SCHEMA = "lang string, length int, key long, history long, suffix long, seen long"
+
 _START = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,7 +69,7 @@ def grams(codes: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     hashes = np.full(len(ends), n, np.uint64)
     for back in range(n - 1, -1, -1):
         hashes = hashes * _ODD + codes[ends - back]
-    return mix(hashes)
+    return mix(hashes) >> np.uint64(64 - HASH_BITS)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,35 +136,57 @@ class LanguageModels:
             "accepted": known & (lowest <= self.limit[best])})
 
 
-def _count(codes: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Per order: distinct n-grams, their history, suffix and Kneser-Ney count."""
+def _runs(texts: pd.Series) -> np.ndarray:
+    """Numbers the runs of texts that are read at once."""
+    return (texts.str.len().cumsum() // (4 * STEP)).to_numpy()
+
+
+def _count(codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per order: different n-grams, the history and suffix of each, and how often it occurs."""
     ends = np.flatnonzero(codes != _START)
-    found, below = [], None
-    for n in range(ORDER, 0, -1):
-        keys, first, seen = np.unique(grams(codes, ends, n), return_index=True, return_counts=True)
-        if below is not None:  # count the different characters before it instead
-            seen = np.bincount(np.searchsorted(keys, below), minlength=len(keys))
-        below = grams(codes, ends[first], n - 1) if n > 1 else None
-        found.append((keys, grams(codes, ends[first] - 1, n - 1), below, seen))
-    return found[::-1]
-
-
-def train(passages: dict[str, list[str]]) -> LanguageModels:
-    """Fit one model per language; each fifth passage calibrates instead."""
-    languages = sorted(passages)
+    for n in range(1, ORDER + 1):
+        found = grams(codes, ends, n).astype(np.int64)
+        seen = np.bincount(found, minlength=1 << HASH_BITS)
+        at = np.zeros(len(seen), np.int64)
+        at[found] = ends
+        keys = np.flatnonzero(seen)
+        yield keys, grams(codes, at[keys] - 1, n - 1), grams(codes, at[keys], n - 1), seen[keys]
+
+
+def _count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            for _, part in texts.groupby(_runs(texts)):
+                for n, counts in enumerate(_count(encode(part.tolist())[0]), 1):
+                    columns = zip(("key", "history", "suffix", "seen"), counts, strict=True)
+                    yield pd.DataFrame({"lang": lang, "length": n} | {k: v.astype(np.int64) for k, v in columns})
+
+
+def train(counts: dict[str, list[tuple[np.ndarray, ...]]], held: DataFrame) -> LanguageModels:
+    """Fit one model per language to its n-grams of each order; the texts of ``held`` calibrate.
+
+    An n-gram comes with its history, its suffix and how often it occurs.
+    """
+    languages = sorted(counts)
     if not languages:
         return LanguageModels([], [], 0.0)
-    held = [(k, t) for k, name in enumerate(languages) for t in passages[name][4::5]]
-    codes = [encode([t for i, t in enumerate(passages[name]) if i % 5 != 4])[0] for name in languages]
-    counted = [_count(c) for c in codes]
-    letters = len(np.unique(np.concatenate(codes)))
+    counted = []
+    for name in languages:
+        own = counts[name]
+        for n in range(ORDER - 1):  # count the different characters before it instead
+            keys, history, suffix, _ = own[n]
+            before = np.bincount(np.searchsorted(keys, own[n + 1][2]), minlength=len(keys))
+            # among n-grams that share a hash, one's suffix may stand for those of all
+            own = [*own[:n], (keys, history, suffix, np.maximum(before, 1)), *own[n + 1:]]
+        counted.append(own)
+    letters = len(np.unique(np.concatenate([own[0][0] for own in counted]))) + 1
     tables: list[Table] = []
     below = np.full((1, len(languages)), 1 / letters)
     for n in range(ORDER):
         own = [c[n] for c in counted]
         keys, first = np.unique(np.concatenate([c[0] for c in own]), return_index=True)
         history = np.concatenate([c[1] for c in own])[first]
-        histories = np.unique(history)
+        histories = np.unique(np.concatenate([c[1] for c in own]))
         base = below[np.searchsorted(tables[-1].keys, np.concatenate([c[2] for c in own])[first])] \
             if n else np.repeat(below, len(keys), axis=0)
         rest = np.ones((len(histories), len(languages)))
@@ -172,48 +202,60 @@ def train(passages: dict[str, list[str]]) -> LanguageModels:
         below = direct + rest[np.searchsorted(histories, history)] * base
         tables.append(Table(keys, np.log(below).astype(np.float32), histories,
                             np.log(rest).astype(np.float32)))
-    models = LanguageModels(languages, tables, float(-np.log(letters)))
-    return _calibrated(models, held)
-
-
-def _calibrated(models: LanguageModels, held: list[tuple[int, str]]) -> LanguageModels:
+    return _calibrated(LanguageModels(languages, tables, float(-np.log(letters))), held)
+
+
+def _calibrated(models: LanguageModels, held: DataFrame) -> LanguageModels:
+    shared = held.sparkSession.sparkContext.broadcast(models)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in batch.groupby(_runs(batch["text"])):
+                cut = pd.DataFrame([(lang, text[at:at + PASSAGE_CHARS])
+                                    for lang, text in zip(part["lang"], part["text"], strict=True)
+                                    for at in range(0, len(text), PASSAGE_CHARS)], columns=["lang", "text"])
+                entropy, letters = shared.value.cross_entropy(cut["text"].tolist())
+                own, rows = pd.Index(shared.value.languages).get_indexer(cut["lang"]), np.arange(len(cut))
+                right = entropy[rows, own]
+                entropy[rows, own] = np.inf
+                lead = np.minimum(entropy.min(axis=1) - right, 50.0)
+                yield pd.DataFrame({"lang": cut["lang"], "entropy": right, "lead": lead})[(own >= 0) & (letters > 0)]
+
+    def loss(slope: float) -> Column:
+        """Logistic loss of the lead."""
+        x = F.col("lead") * slope
+        return F.sum(F.greatest(-x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x))))
+
+    found = held.select("lang", "text").mapInPandas(measure, "lang string, entropy double, lead double").groupBy("lang").agg(
+        F.count("*").alias("passages"), F.array(*[loss(float(s)) for s in SLOPES]).alias("loss"),
+        (F.percentile_approx("entropy", 1 - REJECTED, 10_000) + 3 * F.stddev_pop("entropy")).alias("limit")).collect()
+    shared.destroy()
     models.limit = np.full(len(models.languages), np.inf)
-    if not held:
-        return models
-    entropy = models.cross_entropy([t for _, t in held])[0]
-    own = np.array([k for k, _ in held])
-    right = entropy[np.arange(len(own)), own]
-    for k in np.unique(own):
-        typical = right[own == k]
-        models.limit[k] = np.quantile(typical, 1 - REJECTED) + 3 * typical.std()
-    if len(models.languages) > 1:
-        entropy[np.arange(len(own)), own] = np.inf
-        lead = entropy.min(axis=1) - right
-        slopes = np.geomspace(0.5, 100, 60)  # logistic loss of the lead, slightly held back
-        loss = [np.logaddexp(0, -s * lead).mean() + 1e-3 * s for s in slopes]
-        models.slope = float(slopes[int(np.argmin(loss))])
+    for row in found:
+        models.limit[models.languages.index(row["lang"])] = row["limit"]
+    if found and len(models.languages) > 1:
+        mean = np.sum([row["loss"] for row in found], axis=0) / sum(row["passages"] for row in found)
+        models.slope = float(SLOPES[np.argmin(mean + 1e-3 * SLOPES)])  # slightly held back
     return models
 
 
-def fit_languages(labelled: DataFrame, passages: int = TRAINING_PASSAGES) -> LanguageModels:
-    """Train on passages drawn evenly from the whole texts of rows with a ``lang``.
+def fit_languages(labelled: DataFrame) -> LanguageModels:
+    """Train on the whole texts of all rows with a ``lang``.
 
-    ``passages`` bounds how many each language contributes.  Null texts and
-    null languages are left out.
+    Null texts, texts without a letter and null languages are left out.  Equal
+    texts are either all learned or all calibrate, and each language learns from
+    one text at least.
     """
-    rows = labelled.where("lang is not null and length(text) > 0")
-    count = F.ceil(F.length("text") / PASSAGE_CHARS)
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.sum(count).alias("n")).collect()}
-    found = {}
-    for lang, size in sizes.items():
-        places = rows.where(F.col("lang") == lang).select(
-            "text", F.xxhash64(document_key(rows)).alias("document"),
-            F.posexplode(F.sequence(F.lit(0), count - 1)).alias("i", "at"))
-        drawn = bounded_sample(places, F.struct("document", "at"), passages, size, "language")
-        texts = drawn.select(F.substring("text", F.col("at").cast("int") * PASSAGE_CHARS + 1,
-                                         F.lit(PASSAGE_CHARS)).alias("t")).toArrow()["t"].to_pylist()
-        found[lang] = sorted(texts)
-    return train({lang: texts for lang, texts in found.items() if len(texts)})
+    rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("text").alias("print"))
+    first = [r[1] for r in rows.groupBy("lang").agg(F.min("print")).collect()]
+    held = (F.pmod("print", F.lit(CALIBRATING)) == 0) & ~F.col("print").isin(first)
+    counted = rows.where(~held).select("lang", "text").mapInPandas(_count_texts, COUNTS_SCHEMA).groupBy(
+        "lang", "length", "key").agg(F.min("history").alias("history"), F.min("suffix").alias("suffix"),
+                                     F.sum("seen").alias("seen")).toArrow().to_pandas().sort_values("key")
+    counts = {lang: [(*(part[c].to_numpy(np.uint64) for c in ("key", "history", "suffix")), part["seen"].to_numpy())
+                     for _, part in own.groupby("length")] for lang, own in counted.groupby("lang")}
+    return train(counts, rows.where(held))
 
 
 def language(text: Column, models: LanguageModels, spark) -> Column:
@@ -227,8 +269,7 @@ def language(text: Column, models: LanguageModels, spark) -> Column:
     @F.pandas_udf("lang string, score double, accepted boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         texts = texts.fillna("")
-        block = np.cumsum(texts.str.len()) // (4 * STEP)
-        parts = [shared.value.predict(p.tolist()) for _, p in texts.groupby(block.to_numpy())]
+        parts = [shared.value.predict(p.tolist()) for _, p in texts.groupby(_runs(texts))]
         return pd.concat(parts, ignore_index=True)
 
     return predict(text)

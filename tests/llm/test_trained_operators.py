@@ -24,12 +24,15 @@ def scored(spark, texts, column):
 
 
 @pytest.mark.parametrize(("module", "fit", "label"), [
-    (language, language.fit_languages, "'xa' AS lang"), (toxicity, toxicity.fit_toxicity, "1 AS toxic"),
+    (language, lambda docs, _: language.fit_languages(docs), "'xa' AS lang"), (toxicity, toxicity.fit_toxicity, "1 AS toxic"),
     (quality, quality.fit_quality, "1 AS quality"), (secrets, secrets.fit_secrets, "1 AS other")])
 def test_samples_stay_bounded_among_copies(spark, monkeypatch, module, fit, label):
     monkeypatch.setattr(module, "train", lambda texts, *_: texts)
     drawn = fit(spark.range(4000).selectExpr("id AS doc_id", "'the same text' AS text", label), 400)
-    assert 300 < len(drawn["xa"] if module is language else drawn) < 500
+    if module is language:  # its counts cover every character of all texts
+        assert [seen.sum() for *_, seen in drawn["xa"]] == [4000 * len("the same text")] * language.ORDER
+    else:
+        assert 300 < len(drawn) < 500
 
 
 def test_toxicity_reads_three_thousand_documents_of_a_class(spark, monkeypatch):
@@ -52,6 +55,15 @@ def test_languages_of_held_out_texts(spark):
     assert scored(spark, ["abc"], language.language(F.col("text"), nothing, spark).alias("x"))[0].lang == "und"
 
 
+def test_scores_of_languages_are_numbers_where_ngrams_share_hashes(spark, monkeypatch):
+    monkeypatch.setattr(language, "HASH_BITS", 8)
+    texts = {"xa": sentences("abcde", 30), "xb": sentences("defgh", 30, seed=1)}
+    counts = {lang: [(*(c.astype(np.uint64) for c in own[:3]), own[3])
+                     for own in language._count(language.encode(found)[0])] for lang, found in texts.items()}
+    models = language.train(counts, spark.createDataFrame([], "lang string, text string"))
+    assert models.predict(texts["xa"] + texts["xb"])["score"].between(0.5, 1).all()
+
+
 def test_misspelt_insults_are_toxic(spark):
     rng = random.Random(1)
     vocabulary = " ".join(sentences("abcdefghij", 10)).split()
