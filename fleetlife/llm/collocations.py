@@ -32,7 +32,7 @@ PIECES = LOWER.translate(bytes(10 if b in STOPS else 32 if b == 9 else b for b i
 #: Odd numbers that the polynomials of the first and the second fingerprint grow by.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Values whose polynomials are summed at once; a longer stretch is summed by itself.
-RUN = 1 << 20
+RUN = 1 << 18
 #: Bits of the filter, which takes 8 MB.
 FILTER_BITS = 1 << 26
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlife.llm import collocations
@@ -71,3 +74,17 @@ def test_nothing_frequent_gives_no_row(spark):
     docs = spark.createDataFrame([(1, "a b", "xa", "", "")], SCHEMA)
     assert collocations.collocations(docs).isEmpty()
     assert collocations.collocations(docs.where("false")).isEmpty()
+
+
+def test_counting_phrases_takes_bounded_memory():
+    rng = np.random.default_rng(4)
+    texts = [" ".join(map(str, rng.integers(100, 10_000, 2000))).encode() for _ in range(800)]
+    batch = pa.RecordBatch.from_pydict({"language": np.zeros(800, np.int64), "document": np.arange(800), "text": texts})
+    everything = SimpleNamespace(value=np.full(1 << 14, (1 << 64) - 1, np.uint64))
+    collocations._powers.cache_clear()
+    tracemalloc.start()
+    for _ in collocations._count_phrases(iter([batch]), everything, 4):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
