@@ -17,6 +17,8 @@ from fleetlife.operators.asof import last_before
 
 FAILURE_PREFIX = "Task failed: "
 RUN_COLUMNS = RUN_LOG_SCHEMA.fieldNames()
+#: Readings whose keys one task compares, so that its memory doesn't grow with the table.
+ROWS_PER_PART = 250_000
 
 
 def runtime_s(start: Column, end: Column) -> Column:
@@ -144,14 +146,17 @@ def ordered_runs(runs: DataFrame, value: str, *extra: str) -> DataFrame:
             .orderBy("run_id"))
 
 
-def load_audit(runs: DataFrame, readings: DataFrame) -> DataFrame:
+def load_audit(runs: DataFrame, readings: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Keys and corrections that each run brought into the raw table, beside the count it logged.
 
     Versions are counted per load time before they meet the runs, so a load that
     brought a large share of all rows is a single row by then.  A row without run
-    holds what was loaded before the first one, if anything was.
+    holds what was loaded before the first one, if anything was.  Readings are dealt out
+    by key once, to as many tasks as the table's size asks for.
     """
-    versions = readings.select(*GRAIN, "ingested_at").distinct().groupBy("ingested_at").agg(
+    parts = max(1, -(-readings.count() // rows_per_part))
+    readings = readings.select(*GRAIN, "ingested_at").repartition(parts, *GRAIN)
+    versions = readings.distinct().groupBy("ingested_at").agg(
         F.count("*").alias("versions"), F.lit(0).cast("long").alias("new_keys"))
     added = readings.groupBy(*GRAIN).agg(F.min("ingested_at").alias("ingested_at")).groupBy("ingested_at").agg(
         F.lit(0).cast("long").alias("versions"), F.count("*").alias("new_keys"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 from datetime import datetime, timezone
 
@@ -58,3 +60,17 @@ def test_failure_handler_never_raises(spark, sf0001):
 
     wh = Unwritable(spark, scratch_dir(spark, "wh-broken"))
     assert runs.RunLog(spark, sf0001, wh).record_failure(end_ts=END) is None
+
+
+def test_load_audit_deals_a_larger_table_to_more_tasks(spark):
+    """A task's memory follows the keys it compares, so their number per task must not grow."""
+    log = spark.createDataFrame([(1, START, 40)], "run_id long, start_ts timestamp, rows_ingested int")
+    rows = [(engine, cycle, "train", END) for engine in range(4) for cycle in range(10)]
+    for readings, parts in ((rows, 4), (rows + [(e + 4, c, s, t) for e, c, s, t in rows], 8)):
+        audit = runlog.load_audit(log, spark.createDataFrame(
+            readings, "engine_id int, cycle int, dataset_split string, ingested_at timestamp"), rows_per_part=10)
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            audit.explain()
+        assert f", {parts}), REPARTITION_BY_NUM" in plan.getvalue()
+        assert [(r.new_keys, r.corrections) for r in audit.collect()] == [(len(readings), 0)]
